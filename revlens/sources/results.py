@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    # The writer trims values by default; padded titles and ids must survive.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
