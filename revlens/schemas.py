@@ -81,6 +81,14 @@ RAW_PRODUCT_LINE = T.StructType([
     T.StructField("brand", T.StringType()),
 ])
 
+# Raw lines set aside by ingestion, with the first failing reason.
+QUARANTINE = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 KEY_PHRASE = T.StructType([
     T.StructField("score", T.DoubleType()),
     T.StructField("keywords", T.StringType()),
