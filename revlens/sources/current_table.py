@@ -1,16 +1,26 @@
-"""A current-version table maintained by idempotent merges of ordered batches.
-
-The table is Parquet, partitioned by a hash bucket of the key. Merging a
-batch rewrites only the buckets the batch touches (dynamic partition
-overwrite), and each row records the last batch merged into its bucket, so a
-replayed batch, even after a crash half-way through the rewrite, changes
-nothing in buckets it already reached. The merged buckets are checkpointed
-to the shared checkpoint folder before they are written over, which cuts the
-lineage that still points at the files being replaced.
+"""Result tables maintained by idempotent, bucket-local merges.
+
+A table is Parquet partitioned by a hash bucket of its key. Merging a batch
+rewrites only the buckets the batch touches (dynamic partition overwrite).
+Each row records the last batch merged into its bucket, so a replayed batch,
+even after a crash half-way through a rewrite, changes nothing in buckets it
+already reached. The merged buckets are checkpointed to the shared
+checkpoint folder before they are written over, which cuts the lineage that
+still points at the files being replaced.
+
+Three merge rules are provided:
+
+* ``replace_rows``: incoming rows replace rows with the same key
+  (streaming aggregates in update mode carry absolute values);
+* ``add_rows``: incoming numeric columns are added to the stored ones
+  (per-batch deltas);
+* ``merge_latest``: keep the latest version per review id and count versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,45 +32,86 @@ BUCKET = "_bucket"
 BATCH = "_batch"
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows without bookkeeping columns, or None when it does not exist yet."""
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).drop(BUCKET, BATCH)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def merge_latest(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
-                 key: str = "reviewID", cols: list[str] = LATEST_COLUMNS,
-                 buckets: int = 64) -> None:
-    """Merge one batch of review rows into the current-version table at ``path``.
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's rows without bookkeeping columns, or None when it does not exist yet."""
+    existing = _existing(spark, path)
+    return None if existing is None else existing.drop(BUCKET, BATCH)
+
+
+def merge_into(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
+               combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int,
+               buckets: int = 64) -> None:
+    """Merge ``incoming`` into the table at ``path`` with the rule ``combine``.
 
-    Batches must be merged in increasing ``batch_id`` order; a batch whose id
-    a bucket has already seen is skipped for that bucket.
+    ``combine(stored, incoming)`` receives the stored rows of the touched
+    buckets and the incoming rows (same columns, no bookkeeping) and returns
+    the rows those buckets hold afterwards. Batches must arrive in
+    increasing ``batch_id`` order.
     """
     checkpoint_root(spark)
-    incoming = (latest_versions(batch, cols)
-                .withColumn(BUCKET, bucket_of(key, buckets)))
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
+    incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
+    existing = _existing(spark, path)
     if existing is not None:
         done = (existing.groupBy(BUCKET).agg(F.max(BATCH).alias("_last"))
                 .where(F.col("_last") >= batch_id).select(BUCKET))
         incoming = incoming.join(F.broadcast(done), BUCKET, "left_anti")
         touched = incoming.select(BUCKET).distinct()
-        current = existing.join(F.broadcast(touched), BUCKET, "left_semi").drop(BATCH)
-        combined = latest_versions(current.drop(BUCKET).unionByName(incoming.drop(BUCKET)), cols)
+        stored = existing.join(F.broadcast(touched), BUCKET, "left_semi").drop(BATCH, BUCKET)
+        rows = combine(stored, incoming.drop(BUCKET))
     else:
-        combined = incoming.drop(BUCKET)
-    merged = (combined.withColumn(BUCKET, bucket_of(key, buckets))
+        rows = combine(None, incoming.drop(BUCKET))
+    merged = (rows.withColumn(BUCKET, bucket_of(keys, buckets))
               .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
               .repartition(BUCKET)
               .checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+
+
+def _same_key(keys: list[str], left: DataFrame, right: DataFrame):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                 batch_id: int, buckets: int = 64) -> None:
+    """Incoming rows replace stored rows with the same key (NULL keys match NULL)."""
+    def combine(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        if stored is None:
+            return incoming
+        kept = stored.join(incoming, _same_key(keys, stored, incoming), "left_anti")
+        return kept.unionByName(incoming)
+    merge_into(spark, path, updates, keys, combine, batch_id, buckets)
+
+
+def add_rows(spark: SparkSession, path: str, deltas: DataFrame, keys: list[str],
+             sums: list[str], batch_id: int, buckets: int = 64) -> None:
+    """Add the ``sums`` columns of incoming rows to the stored rows with the same key."""
+    def combine(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        both = incoming if stored is None else stored.unionByName(incoming)
+        return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    merge_into(spark, path, deltas, keys, combine, batch_id, buckets)
+
+
+def merge_latest(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
+                 key: str = "reviewID", cols: list[str] = LATEST_COLUMNS,
+                 buckets: int = 64) -> None:
+    """Merge review rows into a table holding the latest version per review id."""
+    def combine(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        both = incoming if stored is None else stored.unionByName(incoming)
+        return latest_versions(both, cols)
+    merge_into(spark, path, latest_versions(batch, cols), [key], combine, batch_id, buckets)
