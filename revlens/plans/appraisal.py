@@ -15,7 +15,7 @@ that Spark limits per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,6 +154,18 @@ def run_text_weighted_appraisal(spark: SparkSession, reviews_path: str, products
     return read_lists(spark, output_path)
 
 
+def purchase_share(lists: DataFrame) -> DataFrame:
+    """Each most-purchased title's share of its category list's purchases.
+
+    The list holds at most k rows per category, so the per-category window
+    is bounded by k.
+    """
+    most = lists.where(F.col("list") == MOST_PURCHASED)
+    total = F.sum("num_purchases").over(Window.partitionBy("category"))
+    return most.select("category", "rank", "product_name", "num_purchases",
+                       F.try_divide(F.col("num_purchases"), total).alias("share"))
+
+
 # Jobs over a folder holding one Parquet file per table.
 
 def engagement_appraisal_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +223,8 @@ def top_rated_titles_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_by_popularity_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return products_by_popularity(tables.load(spark, data_dir, "reviews"))
+
+
+def product_purchase_share_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares within the saved most-purchased lists, reloaded from their CSV."""
+    return purchase_share(engagement_appraisal_at(spark, data_dir))
