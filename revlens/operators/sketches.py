@@ -6,8 +6,9 @@
   or product with millions of rows costs one small sketch per task.
 * Quantiles use ``percentile_approx`` (a bounded-memory quantile summary
   whose answers are values from the data).
-* Heavy phrases use a frequent-items sketch (``approx_top_k``) to pick
-  candidates with bounded memory, then weigh only those candidates exactly.
+* Heavy phrases are nominated with bounded memory (a frequent-items sketch
+  and a per-task top-k of single scores); only the nominees are weighed
+  exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators import filters, keyphrases, ratings
+from revlens.operators import filters, keyphrases, ratings, topk
 from revlens.operators.joins import hot_keys
 
 QUANTILE_ACCURACY = 10_000
@@ -83,16 +84,22 @@ def approx_top_keyphrases(reviews: DataFrame, stop: list[str], k: int = 100,
                           scale: float = 10.0) -> DataFrame:
     """Per category, the ``k`` heaviest alphabetic phrases, found with bounded memory.
 
-    A frequent-items sketch per category (``approx_top_k``, tracking at most
-    ``tracked`` items) nominates the ``candidates`` most frequent phrases;
-    only those are weighed exactly, through a broadcast of at most
-    ``candidates`` rows per category.
+    A phrase is heavy because it is frequent or because single occurrences
+    score high, so candidates come from two bounded nominations per
+    category: a frequent-items sketch (``approx_top_k``, tracking at most
+    ``tracked`` items) and the ``candidates`` highest-scoring occurrences
+    (a top-k that Spark limits per task before the shuffle). Only the
+    nominated phrases, at most ``2 * candidates`` per category, are weighed
+    exactly, through a broadcast semi-join.
     """
     phrases = filters.alphabetic_phrases(
         keyphrases.flatten_keyphrases(keyphrases.positive_review_keyphrases(reviews, stop)))
-    top = phrases.groupBy("category").agg(
-        F.expr(f"approx_top_k(text, {candidates}, {tracked})").alias("_top"))
-    nominated = top.select("category", F.inline("_top")).select("category", F.col("item").alias("text"))
+    frequent = (phrases.groupBy("category")
+                .agg(F.expr(f"approx_top_k(text, {candidates}, {tracked})").alias("_top"))
+                .select("category", F.inline("_top")).select("category", F.col("item").alias("text")))
+    high = topk.top_k_per_group(phrases, ["category"], [F.col("score").desc(), F.col("text")],
+                                candidates).select("category", "text")
+    nominated = frequent.unionByName(high).distinct()
     weighed = (phrases.join(F.broadcast(nominated), ["category", "text"], "left_semi")
                .groupBy("category", "text")
                .agg(F.sum(F.col("score") * F.lit(scale)).alias("value"),

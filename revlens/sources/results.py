@@ -9,6 +9,7 @@ string as ``""``, so the two stay distinct.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -17,7 +18,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     # The writer trims values by default; padded titles and ids must survive.
     "ignoreLeadingWhiteSpace": "false",
@@ -25,6 +25,11 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while reading, so that it is not taken for
+# NULL (the reader compares values with ``nullValue`` after parsing).
+EMPTY_MARK = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Save ``df`` as CSV with a header, replacing any earlier output."""
     writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
@@ -52,8 +57,13 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType,
     if dropped:
         read_schema = T.StructType([T.StructField(dropped[0], T.StringType())] + schema.fields)
     df = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true")
-          .schema(read_schema).csv(path))
-    return df.drop(*dropped)
+          .option("emptyValue", EMPTY_MARK).schema(read_schema).csv(path))
+    # A quoted empty field reads as the marker, then becomes "" again; an
+    # unquoted empty field is NULL.
+    restored = [F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                for f in df.schema.fields if f.name not in dropped]
+    return df.select(*restored)
 
 
 def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
