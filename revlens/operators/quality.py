@@ -78,3 +78,20 @@ def duplicate_product_listings(products: DataFrame) -> DataFrame:
         F.count_distinct("price").alias("prices"),
         (F.count_distinct(whole_row) > 1).alias("conflicting"))
         .where(F.col("listing_rows") >= 2))
+
+
+def brand_spelling_variants(products: DataFrame) -> DataFrame:
+    """Brands written several ways (case, padding) within a category.
+
+    The brand feature of the purchase model compares brands exactly, so each
+    spelling forms its own group; this lists the groups that are one brand.
+    Per (category, lower-cased trimmed brand) with two or more spellings:
+    the spellings (sorted), their count and the listing rows.
+    """
+    key = F.lower(F.trim(F.col("brand")))
+    named = products.where(F.length(F.trim(F.col("brand"))) > 0)
+    return (named.groupBy("category", key.alias("brand_key")).agg(
+        F.count_distinct("brand").alias("spellings"),
+        F.count(F.lit(1)).alias("listing_rows"),
+        F.sort_array(F.collect_set("brand")).alias("variants"))
+        .where(F.col("spellings") >= 2))

@@ -67,6 +67,19 @@ def hot_products(reviews: DataFrame, min_share: float = 0.0095) -> DataFrame:
             .select("category", "asin", (F.col("rows") / total).alias("share_est")))
 
 
+def hot_reviewers(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Accounts (and the NULL-id group) holding at least ``min_share`` of verified reviews.
+
+    These keys skew any job grouped or joined by customer; the result has at
+    most ``1 / min_share`` rows.
+    """
+    counts = filters.verified_only(reviews).groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
+    return (hot_keys(counts, ["reviewerID"], hot_share=min_share)
+            .select("reviewerID", "rows", (F.col("rows") / total).alias("share")))
+
+
 def stratified_review_sample(reviews: DataFrame, categories: list[str],
                              fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """About ``fraction`` of each category's verified reviews, each row kept independently.

@@ -31,6 +31,14 @@ def duplicate_product_listings_at(spark: SparkSession, data_dir: str) -> DataFra
     return quality.duplicate_product_listings(tables.load(spark, data_dir, "products"))
 
 
+def brand_spelling_variants_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.brand_spelling_variants(tables.load(spark, data_dir, "products"))
+
+
+def hot_reviewers_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.hot_reviewers(_reviews(spark, data_dir))
+
+
 def approx_distinct_reviewers_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_reviewers(_reviews(spark, data_dir))
 
