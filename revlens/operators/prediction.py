@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from revlens.functions import columns as C
 from revlens.operators import filters, ratings
 from revlens.operators.joins import salted_join
+from revlens.session import materialize
 
 FEATURES = ["price_num", "weighted_avg", "same_brand_purchase"]
 LABEL = "num_purchase"
@@ -68,8 +69,12 @@ def with_brand_mean(rows: DataFrame, stats_rows: DataFrame | None = None,
 
 
 def purchase_feature_rows(feature_join: DataFrame) -> DataFrame:
-    """Model rows: brand mean (own label included), then distinct rows with a parsed price."""
-    with_mean = with_brand_mean(feature_join).distinct()
+    """Model rows: brand mean (own label included), then distinct rows with a parsed price.
+
+    The joined rows (one per product listing) are checkpointed first, since
+    the brand statistics, the skew check and the join all read them.
+    """
+    with_mean = with_brand_mean(materialize(feature_join)).distinct()
     return (with_mean.withColumn("price_num", C.parse_price("price"))
             .where(F.col("price_num").isNotNull())
             .select("category", "asin", "title", "brand", "price", "price_num", "weighted_avg",
@@ -193,7 +198,7 @@ def leak_free_features(model_rows: DataFrame) -> DataFrame:
     rows of its (category, brand); a brand without training rows gets the
     category's training mean.
     """
-    sided = train_validation_split(model_rows.drop("same_brand_purchase"))
+    sided = materialize(train_validation_split(model_rows.drop("same_brand_purchase")))
     train = sided.where(F.col("side") == TRAIN)
     brand = brand_mean_purchases(train).select(
         "category", "brand", F.col("mean_purchase").alias("_brand_mean"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions import columns as C
 from revlens.operators import filters
 from revlens.operators.joins import salted_join
+from revlens.session import materialize
 
 PRODUCT_KEYS = ["category", "asin"]
 
@@ -104,7 +105,8 @@ def reviews_with_product_rating(reviews: DataFrame, hot_share: float = 0.01) ->
     of a very popular product are spread over several tasks.
     """
     verified = filters.verified_only(reviews).where(F.col("asin").isNotNull())
-    ratings = text_weighted_rating(verified, with_rows=True)
+    # One row per product, read by both sides of the salted join.
+    ratings = materialize(text_weighted_rating(verified, with_rows=True))
     # Extra columns only widen the salt hash, so one product's rows spread evenly.
     big = verified.select("category", "reviewerID", "asin", "reviewID", "crawled_at")
     joined = salted_join(big, ratings.drop("rows"), PRODUCT_KEYS,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import prediction as pred
 from revlens.operators import preferences as prefs
-from revlens.session import work_path
+from revlens.session import materialize, work_path
 from revlens.sources import results, tables
 
 COEFFICIENT_NAMES = {"w_price_num": "w_price", "w_weighted_avg": "w_rating",
@@ -21,8 +21,11 @@ COEFFICIENT_NAMES = {"w_price_num": "w_price", "w_weighted_avg": "w_rating",
 
 
 def model_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Feature rows with the (leaky) brand mean, ready for a split."""
-    return pred.purchase_feature_rows(pred.product_feature_join(reviews, products))
+    """Feature rows with the (leaky) brand mean, ready for a split.
+
+    Checkpointed: the fit, the scoring and the quality report all read them.
+    """
+    return materialize(pred.purchase_feature_rows(pred.product_feature_join(reviews, products)))
 
 
 def ridge_validation(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:

@@ -58,3 +58,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path below the shared checkpoint folder for one run's output."""
     return "/".join([checkpoint_root(spark), "revlens", *parts, uuid.uuid4().hex])
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    Used where a small intermediate result (one row per product, say) feeds
+    several branches of a plan: each branch reads the checkpoint instead of
+    recomputing the result from the review table, and a lost executor does
+    not send the work back to the scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
