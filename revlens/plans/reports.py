@@ -85,7 +85,7 @@ def review_upsert_latest_at(spark: SparkSession, data_dir: str, batches: int = 3
     for b in range(batches):
         lo, hi = bounds["lo"] + b * step, bounds["lo"] + (b + 1) * step
         current_table.merge_latest(spark, path, reviews.where((t >= lo) & (t < hi)), b)
-    return current_table.read_current(spark, path)
+    return current_table.ResultTable(path, ["reviewID"], "latest").read(spark)
 
 
 def result_csv_round_trip_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,117 +1,132 @@
-"""Result tables maintained by idempotent, bucket-local merges.
-
-A table is Parquet partitioned by a hash bucket of its key. Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite).
-Each row records the last batch merged into its bucket, so a replayed batch,
-even after a crash half-way through a rewrite, changes nothing in buckets it
-already reached. The merged buckets are checkpointed to the shared
-checkpoint folder before they are written over, which cuts the lineage that
-still points at the files being replaced.
-
-Three merge rules are provided:
-
-* ``replace_rows``: incoming rows replace rows with the same key
-  (streaming aggregates in update mode carry absolute values);
-* ``add_rows``: incoming numeric columns are added to the stored ones
-  (per-batch deltas);
-* ``merge_latest``: keep the latest version per review id and count versions.
+"""Result tables kept current by appending batches and merging on read.
+
+A table lives in one folder:
+
+* ``delta/batch_id=<n>/``: the rows of batch ``n``, already reduced per key;
+* ``base/upto=<n>/``: an optional compacted snapshot of every batch up to ``n``.
+
+Merging a batch writes only that batch's folder, so its cost grows with the
+batch, not with the table. Writing a batch replaces its folder, so a replayed
+batch (after a crash or a streaming restart) changes nothing. Readers combine
+the newest snapshot with the later batches using the table's rule;
+``compact`` writes a new snapshot so reads stay cheap. Nothing is deleted:
+older snapshots and batches stay until an operator removes them.
+
+Rules:
+
+* ``replace``: the row from the latest batch wins per key (streaming
+  aggregates in update mode carry absolute values);
+* ``add``: numeric columns are summed per key (per-batch deltas);
+* ``latest``: the latest review version per review id, with version counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revlens.operators.latest import LATEST_COLUMNS, latest_versions
-from revlens.session import checkpoint_root
-
-BUCKET = "_bucket"
-BATCH = "_batch"
-
-
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows without bookkeeping columns, or None when it does not exist yet."""
-    existing = _existing(spark, path)
-    return None if existing is None else existing.drop(BUCKET, BATCH)
-
-
-def merge_into(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
-               combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int,
-               buckets: int = 64) -> None:
-    """Merge ``incoming`` into the table at ``path`` with the rule ``combine``.
-
-    ``combine(stored, incoming)`` receives the stored rows of the touched
-    buckets and the incoming rows (same columns, no bookkeeping) and returns
-    the rows those buckets hold afterwards. Batches must arrive in
-    increasing ``batch_id`` order.
-    """
-    checkpoint_root(spark)
-    incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
-    existing = _existing(spark, path)
-    if existing is not None:
-        done = (existing.groupBy(BUCKET).agg(F.max(BATCH).alias("_last"))
-                .where(F.col("_last") >= batch_id).select(BUCKET))
-        incoming = incoming.join(F.broadcast(done), BUCKET, "left_anti")
-        touched = incoming.select(BUCKET).distinct()
-        stored = existing.join(F.broadcast(touched), BUCKET, "left_semi").drop(BATCH, BUCKET)
-        rows = combine(stored, incoming.drop(BUCKET))
-    else:
-        rows = combine(None, incoming.drop(BUCKET))
-    merged = (rows.withColumn(BUCKET, bucket_of(keys, buckets))
-              .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-              .repartition(BUCKET)
-              .checkpoint())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def _same_key(keys: list[str], left: DataFrame, right: DataFrame):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+
+BATCH = "batch_id"
+UPTO = "upto"
+
+
+def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix>=<n>`` sub-folders that hold a committed write."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if name.startswith(prefix + "=") and committed:
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+@dataclass
+class ResultTable:
+    """A keyed result table at ``path`` with merge rule ``rule``."""
+
+    path: str
+    keys: list[str]
+    rule: str = "replace"
+    sums: list[str] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        if self.rule not in ("replace", "add", "latest"):
+            raise ValueError(f"unknown rule {self.rule}")
+
+    def _delta(self, batch_id: int) -> str:
+        return f"{self.path.rstrip('/')}/delta/{BATCH}={batch_id}"
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        """Apply the rule to rows that carry ``batch_id``."""
+        if self.rule == "add":
+            return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        if self.rule == "latest":
+            return latest_versions(rows.drop(BATCH), LATEST_COLUMNS)
+        w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
+        return (rows.withColumn("_pick", F.row_number().over(w))
+                .where(F.col("_pick") == 1).drop("_pick", BATCH))
+
+    def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch; a replay of the same ``batch_id`` rewrites the same folder."""
+        rows = batch
+        if self.rule == "latest":
+            rows = latest_versions(batch, LATEST_COLUMNS)
+        elif self.rule == "add":
+            rows = self._reduce(batch.withColumn(BATCH, F.lit(batch_id)))
+        rows.write.mode("overwrite").parquet(self._delta(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current rows: newest snapshot plus the batches after it, merged by the rule."""
+        base_ids = _ids(spark, f"{self.path.rstrip('/')}/base", UPTO)
+        upto = base_ids[-1] if base_ids else -1
+        batch_ids = [b for b in _ids(spark, f"{self.path.rstrip('/')}/delta", BATCH) if b > upto]
+        parts = []
+        if base_ids:
+            base = spark.read.parquet(f"{self.path.rstrip('/')}/base/{UPTO}={upto}")
+            parts.append(base.withColumn(BATCH, F.lit(upto).cast("long")))
+        if batch_ids:
+            deltas = (spark.read.option("basePath", f"{self.path.rstrip('/')}/delta")
+                      .parquet(*[self._delta(b) for b in batch_ids]))
+            parts.append(deltas.withColumn(BATCH, F.col(BATCH).cast("long")))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self._reduce(rows)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write a snapshot of the current rows, labelled with the last batch it covers."""
+        batch_ids = _ids(spark, f"{self.path.rstrip('/')}/delta", BATCH)
+        current = self.read(spark)
+        if current is None or not batch_ids:
+            return
+        current.write.mode("overwrite").parquet(
+            f"{self.path.rstrip('/')}/base/{UPTO}={batch_ids[-1]}")
 
 
 def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                 batch_id: int, buckets: int = 64) -> None:
-    """Incoming rows replace stored rows with the same key (NULL keys match NULL)."""
-    def combine(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        if stored is None:
-            return incoming
-        kept = stored.join(incoming, _same_key(keys, stored, incoming), "left_anti")
-        return kept.unionByName(incoming)
-    merge_into(spark, path, updates, keys, combine, batch_id, buckets)
+                 batch_id: int) -> None:
+    """Merge rows whose values replace earlier rows with the same key."""
+    ResultTable(path, keys, "replace").merge(spark, updates, batch_id)
 
 
 def add_rows(spark: SparkSession, path: str, deltas: DataFrame, keys: list[str],
-             sums: list[str], batch_id: int, buckets: int = 64) -> None:
-    """Add the ``sums`` columns of incoming rows to the stored rows with the same key."""
-    def combine(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        both = incoming if stored is None else stored.unionByName(incoming)
-        return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    merge_into(spark, path, deltas, keys, combine, batch_id, buckets)
-
-
-def merge_latest(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
-                 key: str = "reviewID", cols: list[str] = LATEST_COLUMNS,
-                 buckets: int = 64) -> None:
-    """Merge review rows into a table holding the latest version per review id."""
-    def combine(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        both = incoming if stored is None else stored.unionByName(incoming)
-        return latest_versions(both, cols)
-    merge_into(spark, path, latest_versions(batch, cols), [key], combine, batch_id, buckets)
+             sums: list[str], batch_id: int) -> None:
+    """Merge rows whose ``sums`` columns add to earlier rows with the same key."""
+    ResultTable(path, keys, "add", sums).merge(spark, deltas, batch_id)
+
+
+def merge_latest(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge review rows into a table of the latest version per review id."""
+    ResultTable(path, ["reviewID"], "latest").merge(spark, batch, batch_id)

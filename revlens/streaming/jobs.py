@@ -6,13 +6,15 @@ counting a row twice or losing one. Results land in tables under a result
 folder:
 
 * aggregates run as stateful streaming aggregations in update mode; each
-  micro-batch upserts the changed keys into a bucketed result table
-  (``replace_rows``), which is idempotent because state values are totals;
+  micro-batch appends the changed keys to a result table whose readers keep
+  the latest value per key (rule ``replace``);
 * key phrase weights need per-review scoring before the per-phrase sum, so
-  each micro-batch is scored as a batch and its weights are added to the
-  result table with a batch-id guard (``add_rows``);
-* the latest-version table merges each micro-batch by review id
-  (``merge_latest``);
+  each micro-batch is scored as a batch and its weights are appended as
+  deltas that readers sum (rule ``add``);
+* the latest-version table appends each micro-batch's latest versions and
+  readers keep the latest per review id (rule ``latest``);
+* each micro-batch writes its own folder named by the batch id, so a batch
+  replayed after a restart replaces its own output and counts nothing twice;
 * de-duplication keeps a 256-bit digest of every row seen in state and
   appends first copies to a Parquet sink (exactly once through the sink log).
 """
@@ -106,8 +108,9 @@ def start_crawl_volume(stream: DataFrame, result_path: str, checkpoint: str,
 
     The watermark on ``crawled_at`` lets state for an hour be dropped once
     rows more than ``delay`` newer have arrived; rows a little out of order
-    still land in their own hour. Each micro-batch upserts the hours it
-    changed, so closed hours are final rows of the table.
+    still land in their own hour. Each micro-batch appends the hours it
+    changed; readers keep each hour's latest counts, so a closed hour's row
+    is final.
     """
     agg = (stream.withWatermark("crawled_at", delay)
            .groupBy("category", F.window("crawled_at", "1 hour").alias("w"))
@@ -165,9 +168,26 @@ def start_keyword_weights(stream: DataFrame, stop: list[str], result_path: str,
                   available_now=available_now)
 
 
-def read_result(spark: SparkSession, result_path: str, columns: list[str]) -> DataFrame:
-    """A streaming job's result table, without bookkeeping columns."""
-    table = current_table.read_current(spark, result_path)
+# The result table each job maintains: its key and merge rule.
+RESULT_TABLES = {
+    "product_rating": (["category", "asin"], "replace", []),
+    "customer_category_counts": (["reviewerID", "category"], "replace", []),
+    "daily_activity": (["category", "day"], "replace", []),
+    "crawl_volume": (["category", "window_start"], "replace", []),
+    "latest_reviews": (["reviewID"], "latest", []),
+    "keyword_weights": (["category", "text"], "add", ["value", "occurrences"]),
+}
+
+
+def result_table(job: str, result_path: str) -> current_table.ResultTable:
+    """The result table of streaming job ``job`` at ``result_path``."""
+    keys, rule, sums = RESULT_TABLES[job]
+    return current_table.ResultTable(result_path, keys, rule, sums)
+
+
+def read_result(spark: SparkSession, job: str, result_path: str, columns: list[str]) -> DataFrame:
+    """The current rows of a streaming job's result table."""
+    table = result_table(job, result_path).read(spark)
     if table is None:
         raise FileNotFoundError(f"no result table at {result_path}")
     return table.select(*columns)

@@ -92,28 +92,44 @@ def test_latest_versions(spark):
 def test_merge_in_batches_equals_one_pass_and_replay_is_a_no_op(spark, scratch):
     df = versions(spark)
     one = os.path.join(scratch, "one")
-    current_table.merge_latest(spark, one, df, 0, buckets=4)
+    current_table.merge_latest(spark, one, df, 0)
     split = os.path.join(scratch, "split")
     ordered = df.withColumn("_d", F.dayofmonth("crawled_at"))
-    current_table.merge_latest(spark, split, ordered.where("_d <= 1").drop("_d"), 0, buckets=4)
-    current_table.merge_latest(spark, split, ordered.where("_d > 1").drop("_d"), 1, buckets=4)
-    current_table.merge_latest(spark, split, ordered.where("_d > 1").drop("_d"), 1, buckets=4)
+    current_table.merge_latest(spark, split, ordered.where("_d <= 1").drop("_d"), 0)
+    current_table.merge_latest(spark, split, ordered.where("_d > 1").drop("_d"), 1)
+    current_table.merge_latest(spark, split, ordered.where("_d > 1").drop("_d"), 1)
 
     def rows(path):
-        return Counter(map(tuple, current_table.read_current(spark, path)
-                           .select(*versions(spark).columns, "versions").collect()))
+        table = current_table.ResultTable(path, ["reviewID"], "latest").read(spark)
+        return Counter(map(tuple, table.select(*versions(spark).columns, "versions").collect()))
     assert rows(one) == rows(split)
     assert sum(r[-1] for r in rows(split)) == 5
 
 
-def test_add_rows_guards_replays(spark, scratch):
+def test_add_rows_replays_and_compaction(spark, scratch):
     path = os.path.join(scratch, "sums")
-    deltas = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], "k string, v double, n long")
-    current_table.add_rows(spark, path, deltas, ["k"], ["v", "n"], 0, buckets=2)
-    current_table.add_rows(spark, path, deltas, ["k"], ["v", "n"], 1, buckets=2)
-    current_table.add_rows(spark, path, deltas, ["k"], ["v", "n"], 1, buckets=2)
-    got = {r["k"]: (r["v"], r["n"]) for r in current_table.read_current(spark, path).collect()}
-    assert got == {"a": (2.0, 2), "b": (4.0, 2)}
+    table = current_table.ResultTable(path, ["k"], "add", ["v", "n"])
+    deltas = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1), ("a", 0.5, 1)],
+                                   "k string, v double, n long")
+    table.merge(spark, deltas, 0)
+    table.merge(spark, deltas, 1)
+    table.merge(spark, deltas, 1)
+    want = {"a": (3.0, 4), "b": (4.0, 2)}
+    assert {r["k"]: (r["v"], r["n"]) for r in table.read(spark).collect()} == want
+    table.compact(spark)
+    table.merge(spark, deltas.where("k = 'b'"), 2)
+    want["b"] = (6.0, 3)
+    assert {r["k"]: (r["v"], r["n"]) for r in table.read(spark).collect()} == want
+
+
+def test_replace_rows_keeps_latest_batch(spark, scratch):
+    path = os.path.join(scratch, "replace")
+    table = current_table.ResultTable(path, ["k"], "replace")
+    table.merge(spark, spark.createDataFrame([("a", 1), (None, 2)], "k string, v long"), 0)
+    table.merge(spark, spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    table.compact(spark)
+    table.merge(spark, spark.createDataFrame([(None, 7)], "k string, v long"), 2)
+    assert {r["k"]: r["v"] for r in table.read(spark).collect()} == {"a": 5, None: 7}
 
 
 def test_raw_lines(spark):
