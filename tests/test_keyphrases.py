@@ -18,6 +18,7 @@ SMALL_STOP = ["the", "is", "and", "it"]
 
 
 def small_reviews(spark):
+    # Review texts made up for the test.
     rows = [
         ("r1", "office", "A", 5.0, "The gel pen is smooth and the gel ink is dark."),
         ("r2", "office", "A", 4.0, "Gel pen, 10 pack. Pen!"),

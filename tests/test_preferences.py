@@ -11,6 +11,7 @@ CELLS = {"U1": (2, 1, 0), "U2": (0, 2, 2), "U3": (1, 1, 1), "U4": (0, 0, 3)}
 
 
 def reviews(spark):
+    # Customers and reviews made up for the test.
     rows = []
     for user, counts in CELLS.items():
         for cat, n in zip(["office", "clothing", "movies"], counts):

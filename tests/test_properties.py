@@ -15,6 +15,7 @@ from revlens.sources import tables
 SCHEMA = ("reviewID string, category string, asin string, reviewerID string, overall double, "
           "verified boolean, vote string, image array<string>, reviewText string")
 
+# Generated reviews, made up for the test.
 review_rows = st.lists(st.tuples(
     st.sampled_from(["r1", "r2", None]),
     st.sampled_from(["office", "movies"]),

@@ -15,6 +15,7 @@ PRODUCT_SCHEMA = "asin string, title string, price string, brand string, categor
 
 
 def reviews(spark):
+    # Reviews made up for the test, with the usual damage.
     rows = [
         ("U1", "A", 5.0, True, "3", ["i1", "i2"], "great pen"),
         ("U2", "A", 1.0, True, None, None, "bad  ink"),
@@ -31,6 +32,7 @@ def reviews(spark):
 
 
 def products(spark):
+    # Product listings made up for the test.
     rows = [
         ("A", "Pen", "$12.99", "Acme"), ("A", "Pen", "$12.99", "Acme"),
         ("B", "Pen", "$5.00 - $9.50", "Bolt"), ("C", None, "$1,299.00", "Bolt"),

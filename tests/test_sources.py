@@ -14,6 +14,7 @@ from revlens.sources import canonical, current_table, raw_lines, results, tables
 
 
 def test_csv_round_trip_keeps_awkward_titles(spark, scratch):
+    # Titles made up for the test.
     rows = [("office", "best_rated", 1, 'Pen, "Gel" 0.7mm', 12, 4.5),
             ("office", "best_rated", 2, "Two\nlines", 3, None),
             ("office", "best_rated", 3, "", 2, 1.0),
@@ -44,6 +45,7 @@ def test_csv_index_column_is_dropped(spark, scratch):
 
 
 def review_rows(spark):
+    # Reviews made up for the test.
     t = dt.datetime(2020, 1, 1, 12, 0, 0)
     rows = [
         ("r1", "office", "A", "U1", 5.0, True, "3", ["x"], "good pen", 1577836800, t),
@@ -72,6 +74,7 @@ def test_canonical_table_keys_and_partition_overwrite(spark, scratch):
 
 
 def versions(spark):
+    # Re-crawled review versions made up for the test.
     base = dt.datetime(2021, 5, 1)
     rows = [("v1", "office", "A", "U1", 4.0, True, "1", base),
             ("v1", "office", "A", "U1", 4.0, True, "5", base + dt.timedelta(days=3)),
