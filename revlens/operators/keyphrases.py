@@ -14,11 +14,12 @@ Extraction from Individual Documents" (2010):
    phrase ascending.
 
 Plan shape. Tokens and phrases are cut inside each row with regular
-expressions and array functions (no Python). Rows are then hash-partitioned
-once on a compact row hash; identical review rows collapse into one with a
-multiplicity, and every later window and aggregate is keyed by a superset of
-the hash, so Spark adds no further exchange. A review's words never leave
-its task, and a long review is just a longer array.
+expressions and array functions (no Python). Rows are then aggregated once
+on a compact content hash: identical review rows collapse (map-side first)
+into one row with a multiplicity, and every later window and aggregate is
+keyed by a superset of the hash, so Spark adds no further exchange. A
+review's words never leave its task, and a long review is just a longer
+array.
 """
 
 from __future__ import annotations
@@ -67,12 +68,17 @@ def score_phrases(rows: DataFrame, text_col: str, stop: list[str],
     One output row per input row, repeated rows included.
     """
     group = [*carry, text_col]
-    h1 = F.xxhash64(*[F.col(c) for c in group])
-    h2 = F.hash(*[F.col(c) for c in group])
-    # One shuffle: rows with equal content meet in one task and collapse.
-    distinct_rows = (rows.select(*group).withColumn("_h1", h1).withColumn("_h2", h2)
-                     .repartition("_h1", "_h2")
-                     .groupBy("_h1", "_h2", *group).agg(F.count(F.lit(1)).alias("_copies"))
+    # A 128-bit content key: two 64-bit hashes of the row with different
+    # prefixes. Distinct rows sharing it would be merged; at 10^11 rows the
+    # chance of any such pair is about 10^-17.
+    h1 = F.xxhash64(F.lit("k1"), *[F.col(c) for c in group])
+    h2 = F.xxhash64(F.lit("k2"), *[F.col(c) for c in group])
+    # One shuffle on the content key. Partial aggregation collapses copies of
+    # a row inside each task first, so a row repeated a million times sends
+    # one row per task, not a million to one reducer.
+    distinct_rows = (rows.groupBy(h1.alias("_h1"), h2.alias("_h2"))
+                     .agg(F.count(F.lit(1)).alias("_copies"),
+                          *[F.first(c, ignorenulls=False).alias(c) for c in group])
                      .withColumn("_rid", F.monotonically_increasing_id()))
     # The id is assigned once, after the shuffle, and every later step runs
     # in the same tasks, so no step joins two evaluations of it.
