@@ -27,15 +27,21 @@ QUARANTINE_REASONS = ["empty", "not_json", "missing_asin", "bad_rating"]
 _CORRUPT = "_corrupt_line"
 
 
-def read_source_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read JSON Lines files (gzipped or not) as raw lines with their file path.
+def read_source_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Read every JSON Lines file (gzipped or not) below ``root`` as raw lines.
 
-    ``line_id`` is unique within the read; a gzipped file is one task, so
-    its lines are numbered in file order.
+    ``source_file`` is the file's path relative to ``root``, such as
+    ``reviews/office/part-0.json.gz``, which is where the category comes
+    from. ``line_id`` is unique within the read; a gzipped file is one task,
+    so its lines are numbered in file order.
     """
-    raw = spark.read.format("text").load(paths)
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(root)
+    relative = F.regexp_extract(F.col("_metadata.file_path"), r"\Q" + base + r"\E/(.*)$", 1)
     return raw.select(F.monotonically_increasing_id().alias("line_id"),
-                      F.col("_metadata.file_path").alias("source_file"),
+                      relative.alias("source_file"),
                       F.col("value").alias("line"))
 
 

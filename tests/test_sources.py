@@ -171,5 +171,5 @@ def test_gzipped_json_lines_read_with_fixed_schema(spark, scratch):
     df = tables.read_category_reviews(spark, {"office": folder})
     rows = [r for r in df.collect() if r["asin"]]
     assert len(rows) == 1 and rows[0]["category"] == "office" and rows[0]["image"] == ["a", "b"]
-    lines = raw_lines.read_source_lines(spark, folder).collect()
-    assert len(lines) == 2 and lines[0]["source_file"].endswith("office.json.gz")
+    lines = raw_lines.read_source_lines(spark, scratch).collect()
+    assert len(lines) == 2 and {r["source_file"] for r in lines} == {"gz/office.json.gz"}
