@@ -78,17 +78,16 @@ def score_phrases(rows: DataFrame, text_col: str, stop: list[str],
     # one row per task, not a million to one reducer.
     distinct_rows = (rows.groupBy(h1.alias("_h1"), h2.alias("_h2"))
                      .agg(F.count(F.lit(1)).alias("_copies"),
-                          *[F.first(c, ignorenulls=False).alias(c) for c in group])
-                     .withColumn("_rid", F.monotonically_increasing_id()))
-    # The id is assigned once, after the shuffle, and every later step runs
-    # in the same tasks, so no step joins two evaluations of it.
-    keys = ["_h1", "_h2", "_rid", *carry, "_copies"]
+                          *[F.first(c, ignorenulls=False).alias(c) for c in group]))
+    # (_h1, _h2) now identifies a row; every later step is keyed by it and
+    # runs in the tasks of that one shuffle.
+    keys = ["_h1", "_h2", *carry, "_copies"]
     phrases = distinct_rows.select(
         *keys, F.posexplode_outer(phrase_words(F.col(text_col), stop)).alias("_pidx", "_words"))
     occurrences = phrases.select(
         *keys, "_pidx", F.array_join("_words", " ").alias("_phrase"),
         F.array_size("_words").alias("_plen"), F.explode_outer("_words").alias("_word"))
-    per_word = Window.partitionBy("_h1", "_h2", "_rid", "_word")
+    per_word = Window.partitionBy("_h1", "_h2", "_word")
     word_scores = occurrences.withColumn(
         "_wscore", F.sum("_plen").over(per_word) / F.count(F.lit(1)).over(per_word))
     phrase_scores = (word_scores.groupBy(*keys, "_pidx", "_phrase")

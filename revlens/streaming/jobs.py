@@ -40,10 +40,19 @@ def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+# Result tables are compacted after every this many micro-batches, so a
+# reader merges at most this many batch folders onto the latest snapshot.
+COMPACT_EVERY = 50
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str = "update",
-           available_now: bool = True) -> StreamingQuery:
+           available_now: bool = True, result_path: str | None = None) -> StreamingQuery:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        if result_path and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            result_table(name, result_path).compact(batch.sparkSession)
     writer = (df.writeStream.queryName(name).outputMode(mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(handler))
+              .option("checkpointLocation", checkpoint).foreachBatch(run))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -62,7 +71,8 @@ def start_product_rating(stream: DataFrame, result_path: str, checkpoint: str,
                             "num_purchase")
         current_table.replace_rows(batch.sparkSession, result_path, rows,
                                    ["category", "asin"], batch_id)
-    return _start(agg, "product_rating", checkpoint, handler, available_now=available_now)
+    return _start(agg, "product_rating", checkpoint, handler, available_now=available_now,
+                  result_path=result_path)
 
 
 def start_customer_category_counts(stream: DataFrame, result_path: str, checkpoint: str,
@@ -75,7 +85,7 @@ def start_customer_category_counts(stream: DataFrame, result_path: str, checkpoi
         current_table.replace_rows(batch.sparkSession, result_path, batch,
                                    ["reviewerID", "category"], batch_id)
     return _start(agg, "customer_category_counts", checkpoint, handler,
-                  available_now=available_now)
+                  available_now=available_now, result_path=result_path)
 
 
 def review_day() -> F.Column:
@@ -99,7 +109,8 @@ def start_daily_activity(stream: DataFrame, result_path: str, checkpoint: str,
                             F.try_divide(F.col("_sum"), F.col("_n")).alias("mean_overall"))
         current_table.replace_rows(batch.sparkSession, result_path, rows, ["category", "day"],
                                    batch_id)
-    return _start(agg, "daily_activity", checkpoint, handler, available_now=available_now)
+    return _start(agg, "daily_activity", checkpoint, handler, available_now=available_now,
+                  result_path=result_path)
 
 
 def start_crawl_volume(stream: DataFrame, result_path: str, checkpoint: str,
@@ -120,7 +131,8 @@ def start_crawl_volume(stream: DataFrame, result_path: str, checkpoint: str,
         rows = batch.select("category", F.col("w.start").alias("window_start"), "rows", "late_rows")
         current_table.replace_rows(batch.sparkSession, result_path, rows,
                                    ["category", "window_start"], batch_id)
-    return _start(agg, "crawl_volume", checkpoint, handler, available_now=available_now)
+    return _start(agg, "crawl_volume", checkpoint, handler, available_now=available_now,
+                  result_path=result_path)
 
 
 def row_digest(df: DataFrame) -> F.Column:
@@ -154,7 +166,8 @@ def start_latest_reviews(stream: DataFrame, result_path: str, checkpoint: str,
     def handler(batch: DataFrame, batch_id: int) -> None:
         current_table.merge_latest(batch.sparkSession, result_path, batch, batch_id)
     return _start(stream, "latest_reviews", checkpoint, handler, mode="append",
-                  available_now=available_now)
+                  available_now=available_now,
+                  result_path=result_path)
 
 
 def start_keyword_weights(stream: DataFrame, stop: list[str], result_path: str,
@@ -165,7 +178,8 @@ def start_keyword_weights(stream: DataFrame, stop: list[str], result_path: str,
         current_table.add_rows(batch.sparkSession, result_path, weights, ["category", "text"],
                                ["value", "occurrences"], batch_id)
     return _start(stream, "keyword_weights", checkpoint, handler, mode="append",
-                  available_now=available_now)
+                  available_now=available_now,
+                  result_path=result_path)
 
 
 # The result table each job maintains: its key and merge rule.
