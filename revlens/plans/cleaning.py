@@ -7,7 +7,6 @@ predicates into the Parquet reader and prunes unused columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.functions import columns as C
 from revlens.operators import filters
