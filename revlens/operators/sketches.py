@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import filters, keyphrases, ratings, topk
 from revlens.operators.joins import hot_keys
+from revlens.session import materialize
 
 QUANTILE_ACCURACY = 10_000
 
@@ -105,8 +106,9 @@ def approx_top_keyphrases(reviews: DataFrame, stop: list[str], k: int = 100,
     nominated phrases, at most ``2 * candidates`` per category, are weighed
     exactly, through a broadcast semi-join.
     """
-    phrases = filters.alphabetic_phrases(
-        keyphrases.flatten_keyphrases(keyphrases.positive_review_keyphrases(reviews, stop)))
+    # Checkpointed once: both nominations and the weighing read the occurrences.
+    phrases = materialize(filters.alphabetic_phrases(
+        keyphrases.flatten_keyphrases(keyphrases.positive_review_keyphrases(reviews, stop))))
     frequent = (phrases.groupBy("category")
                 .agg(F.expr(f"approx_top_k(text, {candidates}, {tracked})").alias("_top"))
                 .select("category", F.inline("_top")).select("category", F.col("item").alias("text")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import schemas
 from revlens.operators import prediction as pred
 from revlens.operators import preferences as prefs
 from revlens.session import materialize, work_path
@@ -62,12 +63,7 @@ def run_purchase_regression(spark: SparkSession, reviews_path: str, products_pat
     products = tables.read_products(spark, products_path, fmt)
     out = purchase_regression(model_rows(reviews, products), reg_param)
     results.write_csv(out, output_path)
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("category", T.StringType()), T.StructField("asin", T.StringType()),
-        T.StructField("type", T.StringType()), T.StructField("num_purchase", T.DoubleType()),
-        T.StructField("r2", T.DoubleType())])
-    return results.read_result_csv(spark, output_path, schema)
+    return results.read_result_csv(spark, output_path, schemas.REGRESSION_OUTPUT)
 
 
 def ridge_coefficients(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:

@@ -113,6 +113,15 @@ APPRAISAL_LISTS = T.StructType([
     T.StructField("final_weighted_avg", T.DoubleType()),
 ])
 
+# Saved actual and predicted purchase counts of the purchase regression.
+REGRESSION_OUTPUT = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("asin", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("num_purchase", T.DoubleType()),
+    T.StructField("r2", T.DoubleType()),
+])
+
 
 def preference_schema(categories: list[str]) -> T.StructType:
     """Schema of the saved customer preference table for the given categories."""
