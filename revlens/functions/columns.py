@@ -115,3 +115,14 @@ def category_label(name: Column | str, suffix: str = "_count") -> Column:
 def sum_of(cols: list[Column]) -> Column:
     """Sum of several columns."""
     return reduce(lambda a, b: a + b, cols)
+
+
+def content_key(cols: list[Column | str]) -> list[Column]:
+    """A 128-bit key of a row's values: two 64-bit hashes with different prefixes.
+
+    Equal rows always share it. Grouping by it instead of by the values keeps
+    long texts out of the shuffle; distinct rows would share it with a chance
+    of about 10^-17 at 10^11 rows.
+    """
+    values = [_col(c) for c in cols]
+    return [F.xxhash64(F.lit("k1"), *values), F.xxhash64(F.lit("k2"), *values)]

@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.functions.columns import content_key
 from revlens.operators import filters
 
 # A word token, or a run of other non-space characters (Unicode-aware).
@@ -68,11 +69,8 @@ def score_phrases(rows: DataFrame, text_col: str, stop: list[str],
     One output row per input row, repeated rows included.
     """
     group = [*carry, text_col]
-    # A 128-bit content key: two 64-bit hashes of the row with different
-    # prefixes. Distinct rows sharing it would be merged; at 10^11 rows the
-    # chance of any such pair is about 10^-17.
-    h1 = F.xxhash64(F.lit("k1"), *[F.col(c) for c in group])
-    h2 = F.xxhash64(F.lit("k2"), *[F.col(c) for c in group])
+    # Rows are identified by a 128-bit content key (see ``content_key``).
+    h1, h2 = content_key(group)
     # One shuffle on the content key. Partial aggregation collapses copies of
     # a row inside each task first, so a row repeated a million times sends
     # one row per task, not a million to one reducer.

@@ -60,7 +60,11 @@ def review_validation_report(reviews: DataFrame, products: DataFrame,
                .groupBy("category")
                .agg(F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0))
                     .alias("orphan_product")))
-    copies = (reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Identical rows are found by their 128-bit content key, so no review text
+    # crosses the shuffle; copies collapse map-side first.
+    copies = (reviews.groupBy("category", *[k.alias(f"_k{i}") for i, k in
+                                            enumerate(C.content_key(reviews.columns))])
+              .agg(F.count(F.lit(1)).alias("_n"))
               .groupBy("category").agg(F.sum(F.col("_n") - 1).alias("repeated_row")))
     wide = row_rules.join(orphans, "category", "left").join(copies, "category", "left")
     stacked = wide.select("category", "rows", F.explode(F.array(*[
