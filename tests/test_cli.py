@@ -9,6 +9,7 @@ import os
 from revlens import schemas
 from revlens.__main__ import main
 from revlens.plans import preferences
+from revlens.sources import results
 
 
 def write_lines(path: str, rows: list) -> None:
@@ -48,3 +49,26 @@ def test_ingest_writes_three_folders(spark, scratch):
     assert sorted(r["reason"] for r in quarantine.collect()) == ["empty", "not_json"]
     parsed = spark.read.parquet(os.path.join(out, "reviews")).collect()
     assert [(r["category"], r["asin"], r["overall"]) for r in parsed] == [("office", "A", 5.0)]
+
+
+def test_text_weighted_appraisal_reads_images_as_json_text(spark, scratch):
+    # Reviews and listings made up for the test; images come both as arrays
+    # and as strings holding an array.
+    reviews = os.path.join(scratch, "tw", "reviews", "a.json.gz")
+    products = os.path.join(scratch, "tw", "meta", "a.json.gz")
+    write_lines(reviews, [
+        {"category": "office", "asin": "A", "reviewerID": "U1", "overall": 5.0, "verified": True,
+         "reviewText": "great pen", "image": ["x", "y"]},
+        {"category": "office", "asin": "A", "reviewerID": "U2", "overall": 1.0, "verified": True,
+         "reviewText": "bad", "image": "[\"z\"]"},
+    ])
+    write_lines(products, [{"category": "office", "asin": "A", "title": "Pen"}])
+    out = os.path.join(scratch, "tw", "out")
+    assert main(["--master", "local[2]", "text-weighted-appraisal", "--reviews",
+                 os.path.dirname(reviews), "--products", os.path.dirname(products),
+                 "--out", out]) == 0
+    rows = results.read_result_csv(spark, out, schemas.APPRAISAL_LISTS).collect()
+    best = [r for r in rows if r["list"] == "best_rated"][0]
+    # Weights: 2 words + 2 images = 4 and 1 word + 1 image = 2, so (5*4 + 1*2) / 6.
+    assert best["product_name"] == "Pen" and abs(best["final_weighted_avg"] - 22 / 6) < 1e-12
+    assert best["num_purchases"] == 2
