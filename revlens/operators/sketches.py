@@ -54,6 +54,25 @@ def approx_purchase_quantiles(product_ratings: DataFrame,
              "rating_q50")
 
 
+def crawl_lag_quantiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per category: how long after their review time rows arrive, in days.
+
+    Rows, rows more than 90 days late, and the 50th, 90th and 99th
+    percentile and maximum of the delay; this sizes the streaming watermark
+    and the late-row threshold. Quantiles come from a bounded-memory summary
+    and are values from the data.
+    """
+    lag = (F.unix_seconds("crawled_at") - F.col("unixReviewTime")) / F.lit(86400.0)
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+    return reviews.groupBy("category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > 90).alias("late_rows"),
+        q.alias("_q"), F.max(lag).alias("max_lag_days"),
+    ).select("category", "rows", "late_rows",
+             F.col("_q")[0].alias("lag_days_q50"), F.col("_q")[1].alias("lag_days_q90"),
+             F.col("_q")[2].alias("lag_days_q99"), "max_lag_days")
+
+
 def hot_products(reviews: DataFrame, min_share: float = 0.0095) -> DataFrame:
     """Products holding at least ``min_share`` of all verified review rows.
 

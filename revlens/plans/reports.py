@@ -35,6 +35,10 @@ def brand_spelling_variants_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.brand_spelling_variants(tables.load(spark, data_dir, "products"))
 
 
+def crawl_lag_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.crawl_lag_quantiles(_reviews(spark, data_dir))
+
+
 def hot_reviewers_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_reviewers(_reviews(spark, data_dir))
 

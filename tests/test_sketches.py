@@ -68,3 +68,19 @@ def test_top_keyphrases_are_heavy(spark, sf001):
     got = {(r["category"], r["text"]) for r in approx.collect()}
     want = {(r["category"], r["text"]) for r in exact.collect()}
     assert len(got & want) >= 0.9 * len(want)
+
+
+def test_crawl_lag_quantiles_rank_error(spark, sf001):
+    reviews = tables.load(spark, sf001, "reviews")
+    out = {r["category"]: r for r in sketches.crawl_lag_quantiles(reviews).collect()}
+    lag = (F.unix_seconds("crawled_at") - F.col("unixReviewTime")) / 86400.0
+    for cat, row in out.items():
+        values = sorted(r[0] for r in reviews.where(F.col("category") == cat).select(lag).collect())
+        n = len(values)
+        assert row["rows"] == n and row["max_lag_days"] == values[-1]
+        assert row["late_rows"] == sum(v > 90 for v in values)
+        for q, col in [(0.5, "lag_days_q50"), (0.9, "lag_days_q90"), (0.99, "lag_days_q99")]:
+            v = row[col]
+            lo = sum(x < v for x in values) + 1
+            hi = sum(x <= v for x in values)
+            assert lo - max(1, 0.01 * n) <= q * n <= hi + max(1, 0.01 * n)
