@@ -34,8 +34,13 @@ def approx_distinct_reviewers(reviews: DataFrame, lg_nom_entries: int = 14) -> D
             .agg(approx_distinct("reviewerID", lg_nom_entries).alias("reviewers_est")))
 
 
-def approx_product_reach(reviews: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
-    """Per product, the estimated number of distinct reviewers over all its reviews."""
+def approx_product_reach(reviews: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Per product, the estimated number of distinct reviewers over all its reviews.
+
+    At 2^14 nominal entries the relative standard error is about 0.8%, so a
+    5% error bound holds with a wide margin; a product's sketch only grows
+    that large once it has that many reviewers.
+    """
     return reviews.groupBy("category", "asin").agg(
         approx_distinct("reviewerID", lg_nom_entries).alias("reach_est"))
 
