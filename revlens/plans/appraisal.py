@@ -169,59 +169,71 @@ def purchase_share(lists: DataFrame) -> DataFrame:
 # Jobs over a folder holding one Parquet file per table.
 
 def engagement_appraisal_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most-bought and best-rated titles per category (engagement-weighted, over 100 purchases), saved as CSV and reloaded."""
     return run_engagement_appraisal(
         spark, tables.table_path(data_dir, "reviews"), tables.table_path(data_dir, "products"),
         work_path(spark, "engagement_appraisal"))
 
 
 def text_weighted_appraisal_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most-bought and best-rated titles per category (text-weighted, no threshold), saved as CSV and reloaded."""
     return run_text_weighted_appraisal(
         spark, tables.table_path(data_dir, "reviews"), tables.table_path(data_dir, "products"),
         work_path(spark, "text_weighted_appraisal"))
 
 
 def product_engagement_rating_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement-weighted rating and purchase count of every product."""
     return ratings.product_engagement_rating(tables.load(spark, data_dir, "reviews"))
 
 
 def product_text_weighted_rating_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-weighted rating and reviewer count of every product."""
     return ratings.product_text_weighted_rating(tables.load(spark, data_dir, "reviews"))
 
 
 def popular_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with more than 100 purchases and their engagement rating."""
     return popular_product_ratings(tables.load(spark, data_dir, "reviews")).select(
         "category", "asin", "weighted_avg", "num_purchase")
 
 
 def titled_product_ratings_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ratings with their titles; repeated pairs collapse."""
     reviews = tables.load(spark, data_dir, "reviews")
     products = tables.load(spark, data_dir, "products")
     return ratings.attach_titles(ratings.product_engagement_rating(reviews), products)
 
 
 def title_purchases_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest purchase count per title."""
     return ratings.purchases_by_title(titled_product_ratings_at(spark, data_dir))
 
 
 def title_ratings_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest engagement rating per title."""
     return ratings.rating_by_title(titled_product_ratings_at(spark, data_dir))
 
 
 def reviews_with_product_rating_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every verified review with its product's text-weighted rating (skew-safe join)."""
     return ratings.reviews_with_product_rating(tables.load(spark, data_dir, "reviews"))
 
 
 def top_purchased_titles_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most-purchased titles per category."""
     return top_purchased_titles(tables.load(spark, data_dir, "reviews"),
                                 tables.load(spark, data_dir, "products"))
 
 
 def top_rated_titles_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 best-rated titles per category: the recommendation list."""
     return top_rated_titles(tables.load(spark, data_dir, "reviews"),
                             tables.load(spark, data_dir, "products"))
 
 
 def products_by_popularity_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product ranked by purchase count within its category."""
     return products_by_popularity(tables.load(spark, data_dir, "reviews"))
 
 

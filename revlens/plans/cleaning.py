@@ -33,6 +33,7 @@ def product_price_values(products: DataFrame) -> DataFrame:
 
 
 def verified_reviews_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that are verified purchases."""
     reviews = tables.load(spark, data_dir, "reviews")
     return filters.verified_only(reviews).select(
         "reviewID", "category", "asin", "reviewerID", "overall", "verified", "vote", "image",
@@ -40,29 +41,36 @@ def verified_reviews_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positive_reviews_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews rated four stars or more."""
     return filters.positive_reviews(tables.load(spark, data_dir, "reviews")).select(*REVIEW_ROW)
 
 
 def reviews_with_text_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that carry a text, even an empty one."""
     return filters.with_text(tables.load(spark, data_dir, "reviews")).select(*REVIEW_ROW)
 
 
 def dollar_priced_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows whose price starts with '$'."""
     return filters.dollar_priced(tables.load(spark, data_dir, "products")).select(*PRODUCT_ROW)
 
 
 def branded_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows with a non-empty brand."""
     return filters.branded(tables.load(spark, data_dir, "products")).select(*PRODUCT_ROW)
 
 
 def review_defaults_filled_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with a missing rating as 0 and a missing vote as '0'."""
     reviews = tables.load(spark, data_dir, "reviews")
     return filters.fill_defaults(reviews.select("reviewID", "category", "asin", "overall", "vote"))
 
 
 def review_weights_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review: votes, images, words and both weights."""
     return review_weights(tables.load(spark, data_dir, "reviews"))
 
 
 def product_price_values_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product row: the parsed price."""
     return product_price_values(tables.load(spark, data_dir, "products"))

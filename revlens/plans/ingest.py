@@ -14,10 +14,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_review_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows parsed from the raw review lines."""
     return raw_lines.parse_review_lines(_lines(spark, data_dir))
 
 
 def parse_product_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows parsed from the raw metadata lines."""
     return raw_lines.parse_product_lines(_lines(spark, data_dir))
 
 

@@ -58,28 +58,35 @@ def _saved_positive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_keyphrases_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored key phrases of every review with a text."""
     return kp.review_keyphrases(tables.load(spark, data_dir, "reviews"), _stop(spark, data_dir))
 
 
 def positive_review_keyphrases_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored key phrases of positive reviews, saved per category as JSON Lines and reloaded."""
     return _saved_positive(spark, data_dir)
 
 
 def keyphrase_json_round_trip_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive reviews' key phrase lists after a JSON Lines round trip."""
     return _saved_positive(spark, data_dir)
 
 
 def flattened_keyphrases_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per key phrase occurrence of positive reviews."""
     return kp.flatten_keyphrases(_positive(spark, data_dir))
 
 
 def alphabetic_phrases_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key phrase occurrences made only of letters and white space."""
     return filters.alphabetic_phrases(kp.flatten_keyphrases(_positive(spark, data_dir)))
 
 
 def keyword_weights_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total weight and count of every alphabetic key phrase per category."""
     return kp.alphabetic_weights(_positive(spark, data_dir))
 
 
 def keyword_cloud_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 heaviest key phrases per category, from the saved lists."""
     return keyword_cloud(_saved_positive(spark, data_dir))

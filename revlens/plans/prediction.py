@@ -116,50 +116,61 @@ def _categories(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def product_feature_join_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ratings joined to dollar-priced, branded product rows."""
     return pred.product_feature_join(tables.load(spark, data_dir, "reviews"),
                                      tables.load(spark, data_dir, "products"))
 
 
 def brand_mean_purchases_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean purchase count per brand over the joined rows."""
     return pred.brand_mean_purchases(product_feature_join_at(spark, data_dir))
 
 
 def purchase_feature_rows_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready rows: price, rating, brand mean and label."""
     return _rows(spark, data_dir)
 
 
 def hashed_train_validation_split_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows tagged train or validation by product id."""
     return pred.train_validation_split(_rows(spark, data_dir)).select(
         "category", "asin", "title", "price_num", "num_purchase", "side")
 
 
 def purchase_histogram_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of model rows per purchase-count bin of width 10."""
     return pred.purchase_histogram(_rows(spark, data_dir))
 
 
 def purchase_ridge_coefficients_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge coefficients per category over all model rows."""
     return ridge_coefficients(_rows(spark, data_dir))
 
 
 def purchase_ridge_fit_quality_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample R2 and RMSE of the ridge fit per category."""
     return pred.r2_by_group(ridge_in_sample(_rows(spark, data_dir)))
 
 
 def validation_r2_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R2 of the ridge fit against actual purchases per category."""
     return pred.r2_by_group(ridge_in_sample(_rows(spark, data_dir))).select("category", "rows", "r2")
 
 
 def purchase_regression_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted purchases of validation products, saved as CSV and reloaded."""
     return run_purchase_regression(
         spark, tables.table_path(data_dir, "reviews"), tables.table_path(data_dir, "products"),
         work_path(spark, "purchase_regression"))
 
 
 def actual_vs_predicted_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation products' actual and predicted purchases as one tagged series."""
     return pred.actual_vs_predicted(ridge_validation(_rows(spark, data_dir)))
 
 
 def purchase_regression_without_leak_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation scores with brand means from training rows only."""
     return ridge_validation_leak_free(_rows(spark, data_dir))
 
 
@@ -174,14 +185,17 @@ def ridge_validation_leak_free(rows: DataFrame, reg_param: float = 0.5) -> DataF
 
 
 def purchase_boosted_trees_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation predictions of gradient-boosted trees per category."""
     return tree_validation(spark, _rows(spark, data_dir), _categories(spark, data_dir),
                            pred.fit_boosted_trees)
 
 
 def purchase_random_forest_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation predictions of a random forest per category."""
     return tree_validation(spark, _rows(spark, data_dir), _categories(spark, data_dir),
                            pred.fit_random_forest)
 
 
 def purchase_model_comparison_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation R2 of the three regressors per category."""
     return model_comparison(spark, _rows(spark, data_dir), _categories(spark, data_dir))

@@ -51,31 +51,38 @@ def _saved_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_category_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified reviews per customer and category."""
     return prefs.customer_category_counts(tables.load(spark, data_dir, "reviews"))
 
 
 def customer_category_matrix_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer with a count per category."""
     reviews, order = _inputs(spark, data_dir)
     return prefs.customer_category_matrix(reviews, order)
 
 
 def customer_category_preference_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer preference table, saved as CSV and reloaded."""
     return _saved_preferences(spark, data_dir)
 
 
 def preferred_category_labels_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's largest count and preferred category."""
     reviews, order = _inputs(spark, data_dir)
     return prefs.preferred_category_labels(prefs.customer_category_matrix(reviews, order), order)
 
 
 def first_customers_extract_at(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first n customers of the saved preference table."""
     return prefs.first_customers(_saved_preferences(spark, data_dir), n)
 
 
 def category_share_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each preferred category's share of the summed largest counts."""
     return prefs.category_share(_saved_preferences(spark, data_dir))
 
 
 def category_share_first_customers_at(spark: SparkSession, data_dir: str,
                                       n: int = 1000) -> DataFrame:
+    """Category shares over the first n customers."""
     return prefs.category_share(prefs.first_customers(_saved_preferences(spark, data_dir), n))
