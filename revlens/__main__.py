@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--out", required=True, help="output folder (replaced)")
         j.add_argument("--format", default="json", choices=["json", "parquet"],
                        help="format of the input files")
+        j.add_argument("--category", default=None,
+                       help="tag every input row with this category (files of one category)")
         return j
 
     for name, text in [("engagement-appraisal", "most-bought and best-rated titles, engagement-weighted"),
@@ -54,18 +56,19 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(args.master)
     if args.job == "engagement-appraisal":
         appraisal.run_engagement_appraisal(spark, args.reviews, args.products, args.out,
-                                           args.format, args.more_than)
+                                           args.format, args.more_than, category=args.category)
     elif args.job == "text-weighted-appraisal":
         appraisal.run_text_weighted_appraisal(spark, args.reviews, args.products, args.out,
-                                              args.format)
+                                              args.format, category=args.category)
     elif args.job == "purchase-regression":
-        prediction.run_purchase_regression(spark, args.reviews, args.products, args.out, args.format)
+        prediction.run_purchase_regression(spark, args.reviews, args.products, args.out,
+                                           args.format, category=args.category)
     elif args.job == "customer-preferences":
         paths = dict(item.split("=", 1) for item in args.review)
         preferences.run_customer_preferences(spark, paths, args.out, args.format)
     elif args.job == "positive-review-keyphrases":
         keywords.run_positive_review_keyphrases(spark, args.reviews, args.stop_words, args.out,
-                                                args.format)
+                                                args.format, category=args.category)
     elif args.job == "ingest":
         raw_lines.run_ingest(spark, raw_lines.read_source_lines(spark, args.lines), args.out)
     print(args.out)

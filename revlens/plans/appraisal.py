@@ -119,10 +119,14 @@ def read_lists(spark: SparkSession, output_path: str) -> DataFrame:
 
 def run_engagement_appraisal(spark: SparkSession, reviews_path: str, products_path: str,
                              output_path: str, fmt: str = "parquet", more_than: int = 100,
-                             k_purchased: int = 100, k_rated: int = 1000) -> DataFrame:
-    """Job entry point: read reviews and products, write both lists as CSV, return them."""
-    reviews = tables.read_reviews(spark, reviews_path, fmt)
-    products = tables.read_products(spark, products_path, fmt)
+                             k_purchased: int = 100, k_rated: int = 1000,
+                             category: str | None = None) -> DataFrame:
+    """Job entry point: read reviews and products, write both lists as CSV, return them.
+
+    ``category`` tags every row when the files hold one category's records.
+    """
+    reviews = tables.tag_category(tables.read_reviews(spark, reviews_path, fmt), category)
+    products = tables.tag_category(tables.read_products(spark, products_path, fmt), category)
     lists = engagement_appraisal(reviews, products, more_than, k_purchased, k_rated)
     write_lists(lists, output_path)
     return read_lists(spark, output_path)
@@ -145,10 +149,14 @@ def read_reviews_image_as_json(spark: SparkSession, path: str, fmt: str) -> Data
 
 def run_text_weighted_appraisal(spark: SparkSession, reviews_path: str, products_path: str,
                                 output_path: str, fmt: str = "parquet",
-                                k_purchased: int = 100, k_rated: int = 1000) -> DataFrame:
-    """Job entry point for the text-weighted lists; writes CSV and returns the lists."""
-    reviews = read_reviews_image_as_json(spark, reviews_path, fmt)
-    products = tables.read_products(spark, products_path, fmt)
+                                k_purchased: int = 100, k_rated: int = 1000,
+                                category: str | None = None) -> DataFrame:
+    """Job entry point for the text-weighted lists; writes CSV and returns the lists.
+
+    ``category`` tags every row when the files hold one category's records.
+    """
+    reviews = tables.tag_category(read_reviews_image_as_json(spark, reviews_path, fmt), category)
+    products = tables.tag_category(tables.read_products(spark, products_path, fmt), category)
     lists = text_weighted_appraisal(reviews, products, k_purchased, k_rated)
     write_lists(lists, output_path)
     return read_lists(spark, output_path)

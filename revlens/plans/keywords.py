@@ -29,9 +29,13 @@ def read_keyphrases(spark: SparkSession, path: str) -> DataFrame:
 
 def run_positive_review_keyphrases(spark: SparkSession, reviews_path: str,
                                    stop_words_path: str, output_path: str,
-                                   fmt: str = "parquet", min_rating: float = 4.0) -> DataFrame:
-    """Job entry point: score positive reviews' phrases and save them per category."""
-    reviews = tables.read_reviews(spark, reviews_path, fmt)
+                                   fmt: str = "parquet", min_rating: float = 4.0,
+                                   category: str | None = None) -> DataFrame:
+    """Job entry point: score positive reviews' phrases and save them per category.
+
+    ``category`` tags every row when the files hold one category's records.
+    """
+    reviews = tables.tag_category(tables.read_reviews(spark, reviews_path, fmt), category)
     stop = kp.stop_word_list(tables.read_stop_words(spark, stop_words_path))
     write_keyphrases(kp.positive_review_keyphrases(reviews, stop, min_rating), output_path)
     return read_keyphrases(spark, output_path)

@@ -53,14 +53,15 @@ def purchase_regression(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
 
 def run_purchase_regression(spark: SparkSession, reviews_path: str, products_path: str,
                             output_path: str, fmt: str = "parquet",
-                            reg_param: float = 0.5) -> DataFrame:
+                            reg_param: float = 0.5, category: str | None = None) -> DataFrame:
     """Job entry point: fit per category, save actual and predicted rows as CSV.
 
     The CSV holds ``category, asin, type, num_purchase, r2``; the R2 column
-    reports each category's validation score.
+    reports each category's validation score. ``category`` tags every row
+    when the files hold one category's records.
     """
-    reviews = tables.read_reviews(spark, reviews_path, fmt)
-    products = tables.read_products(spark, products_path, fmt)
+    reviews = tables.tag_category(tables.read_reviews(spark, reviews_path, fmt), category)
+    products = tables.tag_category(tables.read_products(spark, products_path, fmt), category)
     out = purchase_regression(model_rows(reviews, products), reg_param)
     results.write_csv(out, output_path)
     return results.read_result_csv(spark, output_path, schemas.REGRESSION_OUTPUT)

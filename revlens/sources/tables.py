@@ -65,6 +65,15 @@ def read_category_reviews(spark: SparkSession, paths_by_category: dict[str, str]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def tag_category(df: DataFrame, category: str | None) -> DataFrame:
+    """Set ``category`` on every row when the files hold one category's records.
+
+    Crawled files carry no category field; it is implied by the file. With
+    ``category`` None the rows keep the category they were read with.
+    """
+    return df if category is None else df.withColumn("category", F.lit(category))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one of the known tables from a folder of Parquet files."""
     readers = {

@@ -72,3 +72,18 @@ def test_text_weighted_appraisal_reads_images_as_json_text(spark, scratch):
     # Weights: 2 words + 2 images = 4 and 1 word + 1 image = 2, so (5*4 + 1*2) / 6.
     assert best["product_name"] == "Pen" and abs(best["final_weighted_avg"] - 22 / 6) < 1e-12
     assert best["num_purchases"] == 2
+
+
+def test_appraisal_of_one_category_files(spark, scratch):
+    # Crawled lines made up for the test: no category field in the records.
+    reviews = os.path.join(scratch, "one", "reviews", "a.json.gz")
+    products = os.path.join(scratch, "one", "meta", "a.json.gz")
+    write_lines(reviews, [{"asin": "A", "overall": 4.0, "verified": True, "vote": "2"}] * 3)
+    write_lines(products, [{"asin": "A", "title": "Desk lamp"}])
+    out = os.path.join(scratch, "one", "out")
+    assert main(["--master", "local[2]", "engagement-appraisal", "--reviews",
+                 os.path.dirname(reviews), "--products", os.path.dirname(products),
+                 "--more-than", "2", "--category", "home_garden", "--out", out]) == 0
+    rows = results.read_result_csv(spark, out, schemas.APPRAISAL_LISTS).collect()
+    assert {(r["category"], r["list"], r["product_name"], r["num_purchases"]) for r in rows} == {
+        ("home_garden", "most_purchased", "Desk lamp", 3), ("home_garden", "best_rated", "Desk lamp", 3)}
