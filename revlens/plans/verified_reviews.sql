@@ -1,4 +1,4 @@
--- Reviews marked as verified purchases.
+-- Reviews marked as verified purchases (crawl time as a UTC timestamp).
 SELECT reviewID, category, asin, reviewerID, overall, verified, vote, image, reviewText,
-       unixReviewTime, crawled_at
+       unixReviewTime, timezone('UTC', crawled_at) AS crawled_at
 FROM reviews WHERE verified
