@@ -99,3 +99,16 @@ def brand_spelling_variants(products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listing_rows"),
         F.sort_array(F.collect_set("brand")).alias("variants"))
         .where(F.col("spellings") >= 2))
+
+
+def category_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per category and UTC review month: reviews, verified share and mean rating.
+
+    Rows count in the month of their review time however late they were
+    crawled.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    return (reviews.groupBy("category", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        (F.count_if(F.col("verified")) / F.count(F.lit(1))).alias("verified_share"),
+        F.avg("overall").alias("mean_overall")))

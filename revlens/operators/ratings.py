@@ -112,3 +112,19 @@ def reviews_with_product_rating(reviews: DataFrame, hot_share: float = 0.01) ->
     joined = salted_join(big, ratings.drop("rows"), PRODUCT_KEYS,
                          ratings.select(*PRODUCT_KEYS, "rows"), hot_share=hot_share)
     return joined.select("category", "reviewerID", "asin", "weighted_avg", "num_purchase")
+
+
+def title_product_overlap(titled: DataFrame) -> DataFrame:
+    """Titles shared by two or more products, with the spread of their figures.
+
+    The title lists keep the largest purchase count and the highest rating
+    among a title's products, which may come from different products; this
+    shows how far apart those products are. NULL titles form one group.
+    """
+    return (titled.groupBy("category", "product_name").agg(
+        F.count_distinct("asin").alias("products"),
+        F.min("num_purchase").alias("min_purchases"),
+        F.max("num_purchase").alias("max_purchases"),
+        F.min("weighted_avg").alias("min_rating"),
+        F.max("weighted_avg").alias("max_rating"))
+        .where(F.col("products") >= 2))

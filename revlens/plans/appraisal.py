@@ -248,3 +248,8 @@ def products_by_popularity_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_purchase_share_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares within the saved most-purchased lists, reloaded from their CSV."""
     return purchase_share(engagement_appraisal_at(spark, data_dir))
+
+
+def title_product_overlap_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles shared by several products and the spread of their purchases and ratings."""
+    return ratings.title_product_overlap(titled_product_ratings_at(spark, data_dir))

@@ -39,6 +39,11 @@ def brand_spelling_variants_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.brand_spelling_variants(tables.load(spark, data_dir, "products"))
 
 
+def category_rating_trend_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reviews, verified share and mean rating per category."""
+    return quality.category_rating_trend(_reviews(spark, data_dir))
+
+
 def crawl_lag_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl delay quantiles per category."""
     return sketches.crawl_lag_quantiles(_reviews(spark, data_dir))
