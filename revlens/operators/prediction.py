@@ -252,16 +252,26 @@ def predict_purchases(train: DataFrame, validation: DataFrame, regressor,
 
 
 def predict_per_group(spark: SparkSession, sided: DataFrame, make_regressor,
-                      groups: list[str], group: str = "category") -> DataFrame | None:
-    """Fit one MLlib model per group on its training rows and score its validation rows."""
-    parts = []
-    for g in groups:
+                      groups: list[str], group: str = "category",
+                      parallelism: int = 4) -> DataFrame | None:
+    """Fit one MLlib model per group on its training rows and score its validation rows.
+
+    Each fit is a distributed job; up to ``parallelism`` groups are fitted
+    at once from a thread pool, as MLlib's own cross-validation does, so many
+    small groups do not leave the cluster idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit_one(g: str) -> DataFrame | None:
         rows = sided.where(F.col(group) == F.lit(g))
         train = rows.where(F.col("side") == TRAIN)
         validation = rows.where(F.col("side") == VALIDATION)
         if train.limit(2).count() < 2:
-            continue
-        parts.append(predict_purchases(train, validation, make_regressor()))
+            return None
+        return predict_purchases(train, validation, make_regressor())
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = [p for p in pool.map(fit_one, groups) if p is not None]
     if not parts:
         return None
     out = parts[0]
