@@ -1,9 +1,10 @@
 """Data-quality reports: corpus figures, rule violations and duplicate listings.
 
-Row-level rules are counted in one pass with ``count_if``. Rules that need
-other rows (orphan products, repeated rows) are computed on aggregates: the
-orphan check joins per-product review counts, not reviews, to product ids,
-so a product holding a tenth of all reviews is one row of that join.
+The validation report scans the reviews once: rows collapse by content key,
+and every rule, the repeated-row count and the orphan check are computed from
+that compact table. The orphan check joins per-product review counts, not
+reviews, to product ids, so a product holding a tenth of all reviews is one
+row of that join.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import columns as C
+from revlens.session import materialize
 
 LATE_AFTER_SECONDS = 90 * 86400
 STAR_VALUES = [1.0, 2.0, 3.0, 4.0, 5.0]
@@ -41,36 +43,45 @@ def review_corpus_summary(reviews: DataFrame) -> DataFrame:
 
 def review_validation_report(reviews: DataFrame, products: DataFrame,
                              late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """One row per (category, rule) with the violation count and the category's rows."""
+    """One row per (category, rule) with the violation count and the category's rows.
+
+    One scan: rows are grouped by (category, asin, 128-bit content key), so
+    identical copies collapse map-side and no text crosses the shuffle; each
+    group keeps its copy count and the row rules' flags. That compact table
+    is checkpointed, and the rule totals, repeated rows and orphan products
+    (per-product counts joined to product ids) all come from it.
+    """
     o = F.col("overall")
     text = F.col("reviewText")
-    row_rules = reviews.groupBy("category").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(o.isNull()).alias("null_rating"),
-        F.count_if(o.isNotNull() & ~o.isin(STAR_VALUES)).alias("bad_rating"),
-        F.count_if(F.col("verified").isNull()).alias("null_verified"),
-        F.count_if(F.col("vote").isNotNull() & C.parse_int_text("vote").isNull()).alias("bad_vote"),
-        F.count_if(text.isNull()).alias("null_text"),
-        F.count_if(text.rlike(r"^\s*$")).alias("blank_text"),
-        F.count_if(F.col("reviewerID").isNull()).alias("null_reviewer"),
-        F.count_if(is_late(late_after_seconds)).alias("late_row"))
-    per_product = reviews.groupBy("category", "asin").agg(F.count(F.lit(1)).alias("n"))
+    flags = {
+        "null_rating": o.isNull(),
+        "bad_rating": o.isNotNull() & ~o.isin(STAR_VALUES),
+        "null_verified": F.col("verified").isNull(),
+        "bad_vote": F.col("vote").isNotNull() & C.parse_int_text("vote").isNull(),
+        "null_text": text.isNull(),
+        "blank_text": F.coalesce(text.rlike(r"^\s*$"), F.lit(False)),
+        "null_reviewer": F.col("reviewerID").isNull(),
+        "late_row": F.coalesce(is_late(late_after_seconds), F.lit(False)),
+    }
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(C.content_key(reviews.columns))]
+    per_row = materialize(reviews.groupBy("category", "asin", *keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(flag.cast("int")).alias(name) for name, flag in flags.items()]))
+    row_rules = per_row.groupBy("category").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.col("_n") - 1).alias("repeated_row"),
+        *[F.sum(F.col("_n") * F.col(name)).alias(name) for name in flags])
+    per_product = per_row.groupBy("category", "asin").agg(F.sum("_n").alias("n"))
     known = products.select("category", "asin").distinct().withColumn("_known", F.lit(True))
     orphans = (per_product.join(known, ["category", "asin"], "left")
                .groupBy("category")
                .agg(F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0))
                     .alias("orphan_product")))
-    # Identical rows are found by their 128-bit content key, so no review text
-    # crosses the shuffle; copies collapse map-side first.
-    copies = (reviews.groupBy("category", *[k.alias(f"_k{i}") for i, k in
-                                            enumerate(C.content_key(reviews.columns))])
-              .agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("category").agg(F.sum(F.col("_n") - 1).alias("repeated_row")))
-    wide = row_rules.join(orphans, "category", "left").join(copies, "category", "left")
+    wide = row_rules.join(orphans, "category", "left")
     stacked = wide.select("category", "rows", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("violations"))
         for r in RULES])).alias("_r"))
-    return stacked.select("category", "_r.rule", "_r.violations", "rows")
+    return stacked.select("category", "_r.rule", "_r.violations", F.col("rows").cast("bigint"))
 
 
 def duplicate_product_listings(products: DataFrame) -> DataFrame:
