@@ -25,5 +25,6 @@ def parse_product_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the folder's bad lines into their own folder and reload them."""
-    paths = raw_lines.run_ingest(spark, _lines(spark, data_dir), work_path(spark, "ingest"))
-    return spark.read.schema(schemas.QUARANTINE).parquet(paths["quarantine"])
+    out = work_path(spark, "ingest")
+    raw_lines.run_ingest(spark, _lines(spark, data_dir), out)
+    return spark.read.schema(schemas.QUARANTINE).parquet(raw_lines.latest_ingest(spark, out)["quarantine"])

@@ -2,15 +2,17 @@
 
 A table lives in one folder:
 
-* ``delta/batch_id=<n>/``: the rows of batch ``n``, already reduced per key;
-* ``base/upto=<n>/``: an optional compacted snapshot of every batch up to ``n``.
+* ``delta/batch_id=<n>/run=<...>/``: the rows of batch ``n``, reduced per key;
+* ``base/upto=<n>/run=<...>/``: an optional compacted snapshot of every batch
+  up to ``n``.
 
 Merging a batch writes only that batch's folder, so its cost grows with the
-batch, not with the table. Writing a batch replaces its folder, so a replayed
-batch (after a crash or a streaming restart) changes nothing. Readers combine
-the newest snapshot with the later batches using the table's rule;
-``compact`` writes a new snapshot so reads stay cheap. Nothing is deleted:
-older snapshots and batches stay until an operator removes them.
+batch, not with the table. A replayed batch (after a crash or a streaming
+restart) writes a new run of the same batch, and readers take one finished
+run per batch, so it changes nothing. Readers combine the newest snapshot
+with the later batches using the table's rule; ``compact`` writes a new
+snapshot so reads stay cheap. Nothing is deleted: older snapshots, batches and
+runs stay until an operator removes them.
 
 Rules:
 
@@ -28,26 +30,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.latest import LATEST_COLUMNS, latest_versions
+from revlens.sources import runs
 
 BATCH = "batch_id"
 UPTO = "upto"
 
 
-def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers of the ``<prefix>=<n>`` sub-folders that hold a committed write."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if name.startswith(prefix + "=") and committed:
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _ids(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """``<prefix>=<n>`` sub-folders holding a finished run: number -> newest run folder."""
+    out = {}
+    for name in runs.child_folders(spark, folder, prefix + "="):
+        finished = runs.committed_children(spark, f"{folder}/{name}", runs.RUN_PREFIX)
+        if finished:
+            out[int(name.split("=", 1)[1])] = f"{folder}/{name}/{finished[-1]}"
+    return dict(sorted(out.items()))
 
 
 @dataclass
@@ -77,27 +73,25 @@ class ResultTable:
                 .where(F.col("_pick") == 1).drop("_pick", BATCH))
 
     def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch; a replay of the same ``batch_id`` rewrites the same folder."""
+        """Write one batch as a new run of its folder; readers take one run per batch."""
         rows = batch
         if self.rule == "latest":
             rows = latest_versions(batch, LATEST_COLUMNS)
         elif self.rule == "add":
             rows = self._reduce(batch.withColumn(BATCH, F.lit(batch_id)))
-        rows.write.mode("overwrite").parquet(self._delta(batch_id))
+        rows.write.parquet(runs.fresh_run(self._delta(batch_id)))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The current rows: newest snapshot plus the batches after it, merged by the rule."""
-        base_ids = _ids(spark, f"{self.path.rstrip('/')}/base", UPTO)
-        upto = base_ids[-1] if base_ids else -1
-        batch_ids = [b for b in _ids(spark, f"{self.path.rstrip('/')}/delta", BATCH) if b > upto]
+        root = self.path.rstrip("/")
+        bases = _ids(spark, f"{root}/base", UPTO)
+        upto = max(bases) if bases else -1
+        batches = {b: f for b, f in _ids(spark, f"{root}/delta", BATCH).items() if b > upto}
         parts = []
-        if base_ids:
-            base = spark.read.parquet(f"{self.path.rstrip('/')}/base/{UPTO}={upto}")
-            parts.append(base.withColumn(BATCH, F.lit(upto).cast("long")))
-        if batch_ids:
-            deltas = (spark.read.option("basePath", f"{self.path.rstrip('/')}/delta")
-                      .parquet(*[self._delta(b) for b in batch_ids]))
-            parts.append(deltas.withColumn(BATCH, F.col(BATCH).cast("long")))
+        if bases:
+            parts.append(spark.read.parquet(bases[upto]).withColumn(BATCH, F.lit(upto).cast("long")))
+        for batch_id, folder in batches.items():
+            parts.append(spark.read.parquet(folder).withColumn(BATCH, F.lit(batch_id).cast("long")))
         if not parts:
             return None
         rows = parts[0]
@@ -107,12 +101,11 @@ class ResultTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Write a snapshot of the current rows, labelled with the last batch it covers."""
-        batch_ids = _ids(spark, f"{self.path.rstrip('/')}/delta", BATCH)
+        batches = _ids(spark, f"{self.path.rstrip('/')}/delta", BATCH)
         current = self.read(spark)
-        if current is None or not batch_ids:
+        if current is None or not batches:
             return
-        current.write.mode("overwrite").parquet(
-            f"{self.path.rstrip('/')}/base/{UPTO}={batch_ids[-1]}")
+        current.write.parquet(runs.fresh_run(f"{self.path.rstrip('/')}/base/{UPTO}={max(batches)}"))
 
 
 def replace_rows(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],

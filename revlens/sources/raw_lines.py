@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from revlens import schemas
 from revlens.functions import columns as C
+from revlens.sources import runs
 
 REVIEW_PREFIX = "reviews/"
 META_PREFIX = "meta/"
@@ -142,11 +143,24 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def run_ingest(spark: SparkSession, lines: DataFrame, output_path: str) -> dict[str, str]:
     """Write parsed reviews, parsed products and quarantined lines to their own folders.
 
-    Returns the three folder paths. Each folder is replaced on a rerun.
+    The folders are ``reviews``, ``products`` and ``quarantine`` inside a new
+    run folder below ``output_path`` (see ``sources.runs``); the quarantine
+    is marked finished last, so a finished quarantine means a finished run.
+    Returns the three folder paths.
     """
-    paths = {name: f"{output_path.rstrip('/')}/{name}"
-             for name in ("reviews", "products", "quarantine")}
-    parse_review_lines(lines).write.mode("overwrite").partitionBy("category").parquet(paths["reviews"])
-    parse_product_lines(lines).write.mode("overwrite").partitionBy("category").parquet(paths["products"])
-    quarantine_bad_lines(lines).write.mode("overwrite").parquet(paths["quarantine"])
+    run = runs.fresh_run(output_path)
+    paths = {name: f"{run}/{name}" for name in ("reviews", "products", "quarantine")}
+    parse_review_lines(lines).write.partitionBy("category").parquet(paths["reviews"])
+    parse_product_lines(lines).write.partitionBy("category").parquet(paths["products"])
+    quarantine_bad_lines(lines).write.parquet(paths["quarantine"])
     return paths
+
+
+def latest_ingest(spark: SparkSession, output_path: str) -> dict[str, str]:
+    """Folders of the newest finished ingest run below ``output_path``."""
+    done = [r for r in runs.child_folders(spark, output_path, runs.RUN_PREFIX)
+            if runs.committed_children(spark, f"{output_path.rstrip('/')}/{r}", "quarantine")]
+    if not done:
+        raise FileNotFoundError(f"no finished ingest run below {output_path}")
+    run = f"{output_path.rstrip('/')}/{done[-1]}"
+    return {name: f"{run}/{name}" for name in ("reviews", "products", "quarantine")}

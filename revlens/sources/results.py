@@ -1,6 +1,8 @@
 """Writers and readers for result extracts (CSV and JSON Lines).
 
-Results are written by the executors in parallel and replace earlier output.
+Results are written by the executors in parallel, each write into a fresh
+run folder below the output path; readers take the newest finished run, so a
+rerun replaces what readers see without deleting earlier files.
 CSV uses RFC 4180 quoting, so titles holding commas, double quotes or line
 breaks survive a round trip; NULL is written as an empty field and an empty
 string as ``""``, so the two stay distinct.
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.sources import runs
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -30,23 +34,28 @@ CSV_OPTIONS = {
 EMPTY_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Save ``df`` as CSV with a header, replacing any earlier output."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Save ``df`` as CSV with a header as the newest run below ``path``; returns the run."""
+    run = runs.fresh_run(path)
+    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    writer.csv(run)
+    return run
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType,
                     index_prefix: str = "Unnamed") -> DataFrame:
     """Reload a saved result with a declared schema.
 
-    A leading index column (named ``Unnamed: 0`` by some writers) is dropped:
+    ``path`` is an output folder (its newest finished run is read) or a
+    folder of CSV files. A leading index column (named ``Unnamed: 0`` by
+    some writers) is dropped:
     the header is read first, and when its first column starts with
     ``index_prefix`` the declared schema is widened by that column and the
     column is then dropped.
     """
+    path = runs.latest_run(spark, path)
     header = (spark.read.options(**CSV_OPTIONS).option("multiLine", "false")
               .text(path).limit(1).collect())
     names: list[str] = []
@@ -66,14 +75,16 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*restored)
 
 
-def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Save ``df`` as JSON Lines, replacing any earlier output."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Save ``df`` as JSON Lines as the newest run below ``path``; returns the run."""
+    run = runs.fresh_run(path)
+    writer = df.write.mode("errorifexists").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+    writer.json(run)
+    return run
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reload JSON Lines with a declared schema."""
-    return spark.read.schema(schema).json(path)
+    """Reload JSON Lines (the newest finished run below ``path``) with a declared schema."""
+    return spark.read.schema(schema).json(runs.latest_run(spark, path))

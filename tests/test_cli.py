@@ -9,7 +9,7 @@ import os
 from revlens import schemas
 from revlens.__main__ import main
 from revlens.plans import preferences
-from revlens.sources import results
+from revlens.sources import raw_lines, results
 
 
 def write_lines(path: str, rows: list) -> None:
@@ -45,9 +45,10 @@ def test_ingest_writes_three_folders(spark, scratch):
     out = os.path.join(scratch, "ingested")
     assert main(["--master", "local[2]", "ingest", "--lines", os.path.join(scratch, "lines"),
                  "--out", out]) == 0
-    quarantine = spark.read.schema(schemas.QUARANTINE).parquet(os.path.join(out, "quarantine"))
+    folders = raw_lines.latest_ingest(spark, out)
+    quarantine = spark.read.schema(schemas.QUARANTINE).parquet(folders["quarantine"])
     assert sorted(r["reason"] for r in quarantine.collect()) == ["empty", "not_json"]
-    parsed = spark.read.parquet(os.path.join(out, "reviews")).collect()
+    parsed = spark.read.parquet(folders["reviews"]).collect()
     assert [(r["category"], r["asin"], r["overall"]) for r in parsed] == [("office", "A", 5.0)]
 
 
