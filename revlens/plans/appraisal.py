@@ -17,10 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens import schemas
-from revlens.functions import columns as C
 from revlens.operators import filters, ratings, topk
 from revlens.session import work_path
 from revlens.sources import results, tables
@@ -132,30 +130,17 @@ def run_engagement_appraisal(spark: SparkSession, reviews_path: str, products_pa
     return read_lists(spark, output_path)
 
 
-def read_reviews_image_as_json(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """Reviews whose ``image`` field is JSON text, parsed into an array.
-
-    JSON Lines sources deliver ``image`` either as an array or as a string
-    holding one; read as text, both become the array's JSON text, which
-    ``parse_images`` turns into ``ARRAY<STRING>``. Parquet holds arrays already.
-    """
-    if fmt != "json":
-        return tables.read_reviews(spark, path, fmt)
-    fields = [T.StructField("image", T.StringType()) if f.name == "image" else f
-              for f in schemas.REVIEWS.fields]
-    raw = tables.read_with_schema(spark, path, T.StructType(fields), "json")
-    return raw.withColumn("image", C.parse_images("image"))
-
-
 def run_text_weighted_appraisal(spark: SparkSession, reviews_path: str, products_path: str,
                                 output_path: str, fmt: str = "parquet",
                                 k_purchased: int = 100, k_rated: int = 1000,
                                 category: str | None = None) -> DataFrame:
     """Job entry point for the text-weighted lists; writes CSV and returns the lists.
 
-    ``category`` tags every row when the files hold one category's records.
+    JSON Lines reviews are read with ``image`` taken as JSON text, so image
+    lists held in strings still count. ``category`` tags every row when the
+    files hold one category's records.
     """
-    reviews = tables.tag_category(read_reviews_image_as_json(spark, reviews_path, fmt), category)
+    reviews = tables.tag_category(tables.read_reviews(spark, reviews_path, fmt), category)
     products = tables.tag_category(tables.read_products(spark, products_path, fmt), category)
     lists = text_weighted_appraisal(reviews, products, k_purchased, k_rated)
     write_lists(lists, output_path)

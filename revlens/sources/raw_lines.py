@@ -99,6 +99,29 @@ def _review_field_names() -> list[str]:
     return [f.name for f in schemas.RAW_REVIEW_LINE.fields]
 
 
+def decode_reviews(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Review rows with the fixed review schema from JSON text, read leniently.
+
+    Every field is read as text and then cast with the parsing rules above,
+    so a rating written as text, an image list held in a string or a time
+    written as text are kept rather than lost. Lines that are not JSON
+    objects give no row.
+    """
+    extra = ["reviewID", "category", "style", "crawled_at"]
+    decoded = _decoded(lines.withColumnRenamed(line_col, "line"),
+                       _review_field_names() + extra).where("_object")
+    j = F.col("_j")
+    by_name = {name: col for name, col in zip(_review_field_names(), _review_fields(j))}
+    out = {
+        "reviewID": j["reviewID"],
+        "category": j["category"],
+        "style": F.from_json(j["style"], schemas.STYLE),
+        "crawled_at": F.try_to_timestamp(j["crawled_at"]),
+    }
+    return decoded.select(*[(by_name[f.name] if f.name in by_name else out[f.name].alias(f.name))
+                            for f in schemas.REVIEWS.fields])
+
+
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Review rows from raw lines of ``reviews/<category>/...`` files.
 

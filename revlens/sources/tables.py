@@ -33,7 +33,15 @@ def read_with_schema(spark: SparkSession, path: str | list[str], schema: T.Struc
 
 
 def read_reviews(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
-    """Review records with the fixed review schema."""
+    """Review records with the fixed review schema.
+
+    JSON Lines are decoded leniently (``raw_lines.decode_reviews``): crawled
+    files hold ratings and times as numbers or as text, and image lists as
+    arrays or as strings holding an array.
+    """
+    if fmt == "json":
+        from revlens.sources import raw_lines
+        return raw_lines.decode_reviews(spark.read.format("text").load(path), "value")
     return read_with_schema(spark, path, schemas.REVIEWS, fmt)
 
 
@@ -59,6 +67,10 @@ def read_category_reviews(spark: SparkSession, paths_by_category: dict[str, str]
     The files of one category carry no category column; the category is the
     key of ``paths_by_category``.
     """
+    if schema is None and fmt in ("json", "parquet"):
+        parts = [read_reviews(spark, path, fmt).withColumn("category", F.lit(category))
+                 for category, path in paths_by_category.items()]
+        return reduce(lambda a, b: a.unionByName(b), parts)
     schema = schema or T.StructType([f for f in schemas.REVIEWS.fields if f.name != "category"])
     parts = [read_with_schema(spark, path, schema, fmt).withColumn("category", F.lit(category))
              for category, path in paths_by_category.items()]

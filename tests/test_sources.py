@@ -173,3 +173,21 @@ def test_gzipped_json_lines_read_with_fixed_schema(spark, scratch):
     assert len(rows) == 1 and rows[0]["category"] == "office" and rows[0]["image"] == ["a", "b"]
     lines = raw_lines.read_source_lines(spark, scratch).collect()
     assert len(lines) == 2 and {r["source_file"] for r in lines} == {"gz/office.json.gz"}
+
+
+def test_json_reviews_keep_values_written_as_text(spark, scratch):
+    # Crawled review lines made up for the test, with values typed as text.
+    folder = os.path.join(scratch, "lenient")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "r.json"), "w") as f:
+        f.write('{"asin": "A", "overall": "4.0", "verified": true, "image": "[\\"u\\", \\"v\\"]", '
+                '"unixReviewTime": "1300000000", "style": {"color": "red"}, '
+                '"crawled_at": "2021-05-01T10:00:00Z", "category": "office"}\n')
+        f.write('{"asin": "B", "overall": 3, "verified": false, "image": ["w"], "vote": 12}\n')
+        f.write('not json\n')
+    rows = {r["asin"]: r for r in tables.read_reviews(spark, folder, "json").collect()}
+    assert sorted(rows) == ["A", "B"]
+    a, b = rows["A"], rows["B"]
+    assert (a["overall"], a["image"], a["unixReviewTime"], a["category"]) == (4.0, ["u", "v"], 1300000000, "office")
+    assert a["style"]["color"] == "red" and a["crawled_at"] is not None
+    assert (b["overall"], b["image"], b["vote"], b["verified"]) == (3.0, ["w"], "12", False)
