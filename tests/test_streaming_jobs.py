@@ -103,3 +103,19 @@ def test_dedupe_passes_each_distinct_row_once(spark, scratch):
     got = spark.read.parquet(sink).select("reviewID", "vote").collect()
     assert Counter(map(tuple, got)) == Counter(
         {("v1", "3"): 1, ("v2", None): 1, ("v3", "1,234"): 1, ("v1", "7"): 1, ("v4", None): 1})
+
+
+def test_closed_hours_are_appended_once(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    land(spark, arrivals(spark), folder, 3)
+    result = os.path.join(scratch, "volume")
+    closed = os.path.join(scratch, "closed")
+    ckpt = os.path.join(scratch, "volume_ckpt")
+    for _ in range(2):
+        jobs.start_crawl_volume(jobs.review_stream(spark, folder, 1), result, ckpt,
+                                delay="1 hour", closed_path=closed).awaitTermination()
+    got = {r["window_start"].hour: (r["rows"], r["late_rows"])
+           for r in jobs.read_closed_hours(spark, closed).collect()}
+    # The latest crawl is at 15:15, so with a one-hour delay every hour ending
+    # by 14:15 is closed: 10, 11, 12 and 13 o'clock.
+    assert got == {10: (2, 0), 11: (1, 0), 12: (1, 1), 13: (1, 0)}
