@@ -50,10 +50,9 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType,
 
     ``path`` is an output folder (its newest finished run is read) or a
     folder of CSV files. A leading index column (named ``Unnamed: 0`` by
-    some writers) is dropped:
-    the header is read first, and when its first column starts with
-    ``index_prefix`` the declared schema is widened by that column and the
-    column is then dropped.
+    some writers) is dropped: the header line is read first, and when its
+    first name starts with ``index_prefix`` the declared schema is widened by
+    that column, which is dropped after reading.
     """
     path = runs.latest_run(spark, path)
     header = (spark.read.options(**CSV_OPTIONS).option("multiLine", "false")
