@@ -53,3 +53,23 @@ def test_rank_all_matches_window_rank(spark):
     want = {(r["category"], r["asin"]): r["rank"] for r in
             df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_rank_all_with_null_group(spark):
+    rows = [(None, 5, "A"), (None, 9, "B"), ("c", 1, "C"), ("c", 1, "D"), (None, 7, None)]
+    df = spark.createDataFrame(rows, "category string, n long, asin string")
+    got = {(r["category"], r["asin"]): r["rank"] for r in topk.rank_all(
+        df, ["category"], [F.col("n").desc(), F.col("asin").asc_nulls_last()]).collect()}
+    assert got == {(None, "B"): 1, (None, None): 2, (None, "A"): 3, ("c", "C"): 1, ("c", "D"): 2}
+
+
+def test_left_salted_join_keeps_unmatched_hot_rows(spark):
+    from revlens.operators.joins import salted_join
+    big = spark.createDataFrame([("k", "HOT", i) for i in range(300)] + [("k", "COLD", 0)],
+                                "category string, brand string, i long")
+    counts = big.groupBy("category", "brand").agg(F.count(F.lit(1)).alias("rows"))
+    small = spark.createDataFrame([("k", "COLD", 1.5)], "category string, brand string, m double")
+    out = salted_join(big, small, ["category", "brand"], counts, how="left",
+                      hot_share=0.5, rows_per_salt=50)
+    got = out.groupBy("brand").agg(F.count(F.lit(1)).alias("n"), F.max("m").alias("m")).collect()
+    assert {(r["brand"], r["n"], r["m"]) for r in got} == {("HOT", 300, None), ("COLD", 1, 1.5)}
