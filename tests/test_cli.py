@@ -88,3 +88,23 @@ def test_appraisal_of_one_category_files(spark, scratch):
     rows = results.read_result_csv(spark, out, schemas.APPRAISAL_LISTS).collect()
     assert {(r["category"], r["list"], r["product_name"], r["num_purchases"]) for r in rows} == {
         ("home_garden", "most_purchased", "Desk lamp", 3), ("home_garden", "best_rated", "Desk lamp", 3)}
+
+
+def test_keyphrase_and_regression_commands(spark, sf0001, scratch):
+    from revlens.plans import keywords
+    out = os.path.join(scratch, "kp")
+    assert main(["--master", "local[2]", "positive-review-keyphrases", "--format", "parquet",
+                 "--reviews", os.path.join(sf0001, "reviews.parquet"),
+                 "--stop-words", os.path.join(sf0001, "stop_words.parquet"), "--out", out]) == 0
+    saved = keywords.read_keyphrases(spark, out)
+    positive = spark.read.parquet(os.path.join(sf0001, "reviews.parquet")).where(
+        "overall >= 4 AND reviewText IS NOT NULL").count()
+    assert saved.count() == positive
+    out = os.path.join(scratch, "reg")
+    assert main(["--master", "local[2]", "purchase-regression", "--format", "parquet",
+                 "--reviews", os.path.join(sf0001, "reviews.parquet"),
+                 "--products", os.path.join(sf0001, "products.parquet"), "--out", out]) == 0
+    rows = results.read_result_csv(spark, out, schemas.REGRESSION_OUTPUT).collect()
+    kinds = {r["type"] for r in rows}
+    assert kinds <= {"actual", "prediction"}
+    assert sum(r["type"] == "actual" for r in rows) == sum(r["type"] == "prediction" for r in rows)
