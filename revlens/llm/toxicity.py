@@ -101,15 +101,17 @@ def terms_of(text: str) -> set[str]:
 def learn(texts: list[str], toxic: list[int]) -> Lexicon:
     """A lexicon from labelled texts.
 
-    A term is kept if it is in three toxic texts or more and 20 times likelier
-    there than in others. Beginnings of words come first, since they stand for
-    all words that share them. Phrases around a term that three clean texts
-    share, and no toxic one, are harmless.
+    Copies count once. A term is kept if it is in one of 200 toxic texts, in
+    four at least, and 100 times likelier there than in others. Beginnings of
+    words come first, since they stand for all words that share them. Phrases
+    around a term that three clean texts share, and no toxic one, are harmless.
     """
-    texts = [folded(t) for t in texts]
+    distinct = {folded(t): x for t, x in zip(texts, toxic, strict=True)}
+    texts, toxic = list(distinct), list(distinct.values())
+    support = max(4, sum(toxic) / 200)
     seen = {0: Counter(), 1: Counter()}
     candidates = Counter(term for t, x in zip(texts, toxic, strict=True) if x for term in terms_of(t))
-    candidates = {term: n for term, n in candidates.items() if n >= 3}
+    candidates = {term: n for term, n in candidates.items() if n >= support}
     for text, x in zip(texts, toxic, strict=True):
         seen[x].update(terms_of(text) & candidates.keys())
     n_toxic = sum(toxic)
@@ -118,7 +120,7 @@ def learn(texts: list[str], toxic: list[int]) -> Lexicon:
     terms: dict[str, float] = {}
     for term in sorted(ratio, key=lambda t: (len(t), t)):
         word = term.rstrip("*")
-        if ratio[term] >= math.log(20) and not any(word[:n] + "*" in terms for n in PREFIXES):
+        if ratio[term] >= math.log(100) and not any(word[:n] + "*" in terms for n in PREFIXES):
             terms[term] = ratio[term]
     terms = dict(sorted(terms.items(), key=lambda x: (-x[1] * candidates[x[0]], x[0]))[:MAX_TERMS])
     around = defaultdict(lambda: [0, 0])
