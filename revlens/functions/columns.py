@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain base-10 integer, optionally signed, with surrounding spaces allowed.
@@ -28,6 +28,13 @@ def parse_int_text(text: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast("int"))
 
 
+def parse_seconds(text: Column | str) -> Column:
+    """Seconds since 1970 as BIGINT, from an integer or a number like ``1.4e9``; else NULL."""
+    t = _col(text)
+    return F.when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast("bigint")).when(
+        t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+]?[0-9]+$"), t.try_cast("double").try_cast("bigint"))
+
+
 def parse_decimal_text(text: Column | str) -> Column:
     """Text holding a plain decimal number as DOUBLE; anything else is NULL."""
     t = _col(text)
@@ -83,7 +90,7 @@ def parse_price(price: Column | str = "price") -> Column:
 
     Text without '$' is read whole, so page markup or '$1,299.00' give NULL.
     """
-    return parse_decimal_text(F.regexp_extract(_col(price), r"([^$]*)$", 1))
+    return parse_decimal_text(F.substring_index(_col(price), "$", -1))
 
 
 def max_category_count(*counts: Column | str) -> Column:
@@ -117,12 +124,29 @@ def sum_of(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, cols)
 
 
-def content_key(cols: list[Column | str]) -> list[Column]:
-    """A 128-bit key of a row's values: two 64-bit hashes with different prefixes.
+def row_text(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """A row's values as text that is equal for identical rows only.
+
+    NULL fields are written out, so NULL differs from an empty list and a value
+    keeps its place. Times are whole microseconds, whatever the session's time
+    zone.
+    """
+    def plain(name: str) -> Column:
+        kind = df.schema[name].dataType.typeName()
+        value = F.col(f"`{name}`")
+        if kind == "timestamp":
+            return F.unix_micros(value).alias(name)
+        return (value.cast("string") if kind == "timestamp_ntz" else value).alias(name)
+
+    return F.to_json(F.struct(*[plain(c) for c in columns or df.columns]), {"ignoreNullFields": "false"})
+
+
+def content_key(df: DataFrame, columns: list[str]) -> list[Column]:
+    """A 128-bit key of a row's values: two 64-bit hashes of its text.
 
     Equal rows always share it. Grouping by it instead of by the values keeps
     long texts out of the shuffle; distinct rows would share it with a chance
     of about 10^-17 at 10^11 rows.
     """
-    values = [_col(c) for c in cols]
-    return [F.xxhash64(F.lit("k1"), *values), F.xxhash64(F.lit("k2"), *values)]
+    text = row_text(df, columns)
+    return [F.xxhash64(F.lit("k1"), text), F.xxhash64(F.lit("k2"), text)]

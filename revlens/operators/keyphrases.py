@@ -56,7 +56,7 @@ def phrase_words(text: Column, stop: list[str]) -> Column:
     tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
     marked = F.transform(tokens, lambda t: F.when(
         t.rlike(WORD) & ~t.isin(stop), t).otherwise(F.lit(BREAK)))
-    pieces = F.split(F.array_join(marked, " "), f" ?{BREAK}( ?{BREAK})* ?")
+    pieces = F.split(F.array_join(marked, " "), f" ?{BREAK}[ {BREAK}]*")
     kept = F.filter(pieces, lambda p: p != F.lit(""))
     return F.transform(kept, lambda p: F.split(p, " "))
 
@@ -70,7 +70,7 @@ def score_phrases(rows: DataFrame, text_col: str, stop: list[str],
     """
     group = [*carry, text_col]
     # Rows are identified by a 128-bit content key (see ``content_key``).
-    h1, h2 = content_key(group)
+    h1, h2 = content_key(rows, group)
     # One shuffle on the content key. Partial aggregation collapses copies of
     # a row inside each task first, so a row repeated a million times sends
     # one row per task, not a million to one reducer.

@@ -115,11 +115,13 @@ def _det3(a: list[list[Column]]) -> Column:
 
 
 def ridge_fit(rows: DataFrame, reg_param: float = 0.5, group: str = "category",
-              features: list[str] = FEATURES, label: str = LABEL) -> DataFrame:
+              features: list[str] = FEATURES, label: str = LABEL, varying_only: bool = True) -> DataFrame:
     """Closed-form ridge coefficients per group (three features).
 
-    Groups need at least 4 rows, a varying label and varying features;
-    others are absent. Returns ``group, rows, w_<feature>..., intercept``.
+    With ``varying_only``, groups need at least 4 rows, a varying label and
+    varying features; others are absent. Otherwise every group with a row gets
+    a fit: a constant feature has the weight 0, and a constant label its own
+    value as intercept. Returns ``group, rows, w_<feature>..., intercept``.
     """
     if len(features) != 3:
         raise ValueError("the closed form is written for three features")
@@ -134,35 +136,41 @@ def ridge_fit(rows: DataFrame, reg_param: float = 0.5, group: str = "category",
     aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(3) for j in range(i, 3)]
     aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(3)]
     moments = valid.groupBy(group).agg(*aggs)
-    lam = F.lit(reg_param) / F.sqrt(F.col("vy"))
+    lam = F.coalesce(F.try_divide(F.lit(reg_param), F.sqrt(F.col("vy"))), F.lit(0.0))
 
     def cov(i: int, j: int) -> Column:
         return F.col(f"c{min(i, j)}{max(i, j)}")
 
-    a = [[cov(i, j) + (lam * cov(i, i) if i == j else F.lit(0.0)) for j in range(3)]
-         for i in range(3)]
+    # A constant feature has zeros for covariances; 1 on its diagonal gives it the weight 0.
+    a = [[F.when(cov(i, i) > 0, cov(i, i) * (1 + lam)).otherwise(F.lit(1.0)) if i == j else cov(i, j)
+          for j in range(3)] for i in range(3)]
     b = [F.col(f"cy{i}") for i in range(3)]
     det = _det3(a)
     weights = []
     for k in range(3):
         ak = [[b[i] if j == k else a[i][j] for j in range(3)] for i in range(3)]
-        weights.append(F.try_divide(_det3(ak), det))
+        weights.append(F.when(F.col("vy") > 0, F.try_divide(_det3(ak), det)).otherwise(F.lit(0.0)))
     names = [f"w_{f}" for f in features]
-    fitted = moments.where(
-        (F.col("rows") >= 4) & (F.col("vy") > 0)
-        & (cov(0, 0) > 0) & (cov(1, 1) > 0) & (cov(2, 2) > 0))
-    fitted = fitted.select(group, "rows", "my", "m0", "m1", "m2",
+    if varying_only:
+        moments = moments.where(
+            (F.col("rows") >= 4) & (F.col("vy") > 0)
+            & (cov(0, 0) > 0) & (cov(1, 1) > 0) & (cov(2, 2) > 0))
+    fitted = moments.select(group, "rows", "my", "m0", "m1", "m2",
                            *[w.alias(n) for w, n in zip(weights, names)])
     intercept = F.col("my") - sum((F.col(f"m{i}") * F.col(names[i]) for i in range(3)), F.lit(0.0))
     return fitted.select(group, "rows", *names, intercept.alias("intercept"))
 
 
 def ridge_predict(rows: DataFrame, coefficients: DataFrame, group: str = "category",
-                  features: list[str] = FEATURES, out: str = "prediction") -> DataFrame:
-    """Score rows with their group's coefficients (unclipped); groups without a fit drop."""
+                  features: list[str] = FEATURES, out: str = "prediction", how: str = "inner") -> DataFrame:
+    """Score rows with their group's coefficients (unclipped).
+
+    Rows of groups without a fit drop, or stay without a prediction if ``how``
+    is "left". Coefficients have one row for each group, so they are broadcast.
+    """
     coef = coefficients.drop("rows")
     pred = F.col("intercept") + sum((F.col(f) * F.col(f"w_{f}") for f in features), F.lit(0.0))
-    return (rows.join(coef, group, "inner").withColumn(out, pred)
+    return (rows.join(F.broadcast(coef), group, how).withColumn(out, pred)
             .drop("intercept", *[f"w_{f}" for f in features]))
 
 

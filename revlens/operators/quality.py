@@ -63,7 +63,7 @@ def review_validation_report(reviews: DataFrame, products: DataFrame,
         "null_reviewer": F.col("reviewerID").isNull(),
         "late_row": F.coalesce(is_late(late_after_seconds), F.lit(False)),
     }
-    keys = [k.alias(f"_k{i}") for i, k in enumerate(C.content_key(reviews.columns))]
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(C.content_key(reviews, reviews.columns))]
     per_row = materialize(reviews.groupBy("category", "asin", *keys).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.max(flag.cast("int")).alias(name) for name, flag in flags.items()]))

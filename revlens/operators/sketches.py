@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators import filters, keyphrases, ratings, topk
@@ -105,16 +105,18 @@ def hot_reviewers(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:
             .select("reviewerID", "rows", (F.col("rows") / total).alias("share")))
 
 
-def stratified_review_sample(reviews: DataFrame, categories: list[str],
+def stratified_review_sample(reviews: DataFrame, row: list[Column],
                              fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """About ``fraction`` of each category's verified reviews, each row kept independently.
 
-    ``sampleBy`` draws a Bernoulli sample per partition with a seeded
-    generator, so the same input and seed give the same sample.
+    ``row`` tells rows apart, for example by file and place in it. A row is
+    drawn by a hash of these and the seed, so the same input and seed give the
+    same sample however the input is split into tasks.
     """
-    verified = filters.verified_only(reviews).select(
+    million = 1_000_000
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(million)) < int(fraction * million)
+    return filters.verified_only(reviews).where(drawn).select(
         "reviewID", "category", "asin", "reviewerID", "overall", "crawled_at")
-    return verified.sampleBy("category", {c: fraction for c in categories}, seed)
 
 
 def approx_top_keyphrases(reviews: DataFrame, stop: list[str], k: int = 100,

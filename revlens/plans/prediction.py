@@ -35,10 +35,10 @@ def ridge_validation(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
     Returns ``category, asin, num_purchase, prediction, r2``.
     """
     sided = pred.train_validation_split(rows)
-    coef = pred.ridge_fit(sided.where(F.col("side") == pred.TRAIN), reg_param)
-    scored = pred.ridge_predict(sided.where(F.col("side") == pred.VALIDATION), coef)
+    coef = pred.ridge_fit(sided.where(F.col("side") == pred.TRAIN), reg_param, varying_only=False)
+    scored = pred.ridge_predict(sided.where(F.col("side") == pred.VALIDATION), coef, how="left")
     quality = pred.r2_by_group(scored).select("category", "r2")
-    return scored.join(quality, "category", "left").select(
+    return scored.join(F.broadcast(quality), "category", "left").select(
         "category", "asin", pred.LABEL, "prediction", "r2")
 
 
@@ -47,7 +47,7 @@ def purchase_regression(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
     scored = ridge_validation(rows, reg_param)
     stacked = pred.actual_vs_predicted(scored)
     r2 = scored.select("category", "r2").distinct()
-    return stacked.join(r2, "category", "left").select(
+    return stacked.join(F.broadcast(r2), "category", "left").select(
         "category", "asin", "type", "num_purchase", "r2")
 
 
@@ -88,7 +88,7 @@ def tree_validation(spark: SparkSession, rows: DataFrame, categories: list[str],
         empty = "category string, asin string, num_purchase double, prediction double, r2 double"
         return spark.createDataFrame([], empty)
     quality = pred.r2_by_group(scored).select("category", "r2")
-    return scored.join(quality, "category", "left").select(
+    return scored.join(F.broadcast(quality), "category", "left").select(
         "category", "asin", pred.LABEL, "prediction", "r2")
 
 
@@ -178,10 +178,10 @@ def purchase_regression_without_leak_at(spark: SparkSession, data_dir: str) -> D
 def ridge_validation_leak_free(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
     """As ``ridge_validation``, with brand means taken from training rows only."""
     sided = pred.leak_free_features(rows)
-    coef = pred.ridge_fit(sided.where(F.col("side") == pred.TRAIN), reg_param)
-    scored = pred.ridge_predict(sided.where(F.col("side") == pred.VALIDATION), coef)
+    coef = pred.ridge_fit(sided.where(F.col("side") == pred.TRAIN), reg_param, varying_only=False)
+    scored = pred.ridge_predict(sided.where(F.col("side") == pred.VALIDATION), coef, how="left")
     quality = pred.r2_by_group(scored).select("category", "r2")
-    return scored.join(quality, "category", "left").select(
+    return scored.join(F.broadcast(quality), "category", "left").select(
         "category", "asin", pred.LABEL, "prediction", "r2")
 
 

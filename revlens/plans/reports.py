@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import keyphrases as kp
-from revlens.operators import preferences as prefs
 from revlens.operators import quality, sketches
 from revlens.operators.latest import latest_versions
 from revlens.plans import appraisal
@@ -77,8 +76,8 @@ def hot_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_review_sample_at(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                                 seed: int = 17) -> DataFrame:
     """A reproducible sample of about a tenth of each category's verified reviews."""
-    order = prefs.category_order(tables.load(spark, data_dir, "categories"))
-    return sketches.stratified_review_sample(_reviews(spark, data_dir), order, fraction, seed)
+    row = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return sketches.stratified_review_sample(_reviews(spark, data_dir), row, fraction, seed)
 
 
 def approx_top_keyphrases_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def _review_fields(j: Column) -> list[Column]:
         j["reviewText"].alias("reviewText"),
         j["summary"].alias("summary"),
         j["reviewTime"].alias("reviewTime"),
-        C.parse_int_text(j["unixReviewTime"]).cast("bigint").alias("unixReviewTime"),
+        C.parse_seconds(j["unixReviewTime"]).alias("unixReviewTime"),
     ]
 
 

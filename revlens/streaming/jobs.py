@@ -175,8 +175,8 @@ def read_closed_hours(spark: SparkSession, closed_path: str) -> DataFrame | None
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of the whole row as JSON, as 32 bytes: equal exactly for identical rows."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    """SHA-256 of the whole row, as 32 bytes: equal exactly for identical rows."""
+    return F.unhex(F.sha2(C.row_text(df), 256))
 
 
 DEDUPE_COLUMNS = ["reviewID", "category", "asin", "reviewerID", "overall", "verified", "vote",

@@ -76,3 +76,14 @@ def test_split_is_a_function_of_asin(spark):
     assert a == b
     share = sum(v == "train" for v in a.values()) / len(a)
     assert 0.72 <= share <= 0.78
+
+
+def test_constant_features_and_labels_keep_their_rows(spark):
+    rows = [("a", p, 5.0, 2.0, 3.0 * p) for p in (1.0, 2.0, 3.0, 4.0)] + [("b", p, 4.0, p, 7.0) for p in (1.0, 2.0)]
+    df = spark.createDataFrame(rows, ["category", *pred.FEATURES, pred.LABEL])
+    assert pred.ridge_fit(df).count() == 0
+    fits = {r["category"]: r for r in pred.ridge_fit(df, varying_only=False).collect()}
+    assert fits["b"]["intercept"] == 7.0 and fits["a"][f"w_{pred.FEATURES[1]}"] == 0.0
+    other = df.withColumn("category", F.lit("new")).unionByName(df)
+    scored = pred.ridge_predict(other, pred.ridge_fit(df, varying_only=False), how="left")
+    assert scored.count() == 12 and scored.where("prediction is null").count() == 6

@@ -51,8 +51,8 @@ def test_sample_is_reproducible_and_near_fraction(spark):
     df = spark.createDataFrame(rows, "category string, reviewID string, verified boolean")
     df = df.withColumn("asin", F.lit("A")).withColumn("reviewerID", F.lit("U")) \
         .withColumn("overall", F.lit(5.0)).withColumn("crawled_at", F.current_timestamp())
-    a = sketches.stratified_review_sample(df, ["c1", "c2"], 0.1, seed=3)
-    b = sketches.stratified_review_sample(df, ["c1", "c2"], 0.1, seed=3)
+    a = sketches.stratified_review_sample(df, [F.col("reviewID")], 0.1, seed=3)
+    b = sketches.stratified_review_sample(df.repartition(7), [F.col("reviewID")], 0.1, seed=3)
     ids_a = sorted(r["reviewID"] for r in a.collect())
     assert ids_a == sorted(r["reviewID"] for r in b.collect())
     for cat, n in [("c1", 40000), ("c2", 20000)]:
