@@ -134,10 +134,12 @@ def fit_votes(patterns: Mapping[tuple[int, ...], int], rounds: int = 50) -> dict
     each of these classes has its own rate of votes for and against by every
     rule. The fit starts by laying each objection to its rule's kind of junk,
     then alternates between rates and posteriors. Abstentions count for nothing.
+    Rules are expected to vote for good texts: this weighs as much as the corpus,
+    or a kind of junk that upsets one rule only could pass for good.
     """
     if not patterns:
         return {}
-    n_rules = len(next(iter(patterns)))
+    n_rules, total = len(next(iter(patterns))), sum(patterns.values())
     shares = {}
     for p in patterns:
         against = [i for i, v in enumerate(p) if v == -1]
@@ -145,7 +147,7 @@ def fit_votes(patterns: Mapping[tuple[int, ...], int], rounds: int = 50) -> dict
                                                  for i in range(n_rules)]
     for _ in range(rounds):
         mass = [1.0] * (n_rules + 1)
-        cast = [[{-1: 1.0, 1: 1.0} for _ in range(n_rules)] for _ in mass]
+        cast = [[{-1: 1.0, 1: float(total) if k == 0 else 1.0} for _ in range(n_rules)] for k in range(n_rules + 1)]
         for p, n in patterns.items():
             for k, share in enumerate(shares[p]):
                 mass[k] += share * n

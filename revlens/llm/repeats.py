@@ -298,6 +298,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 chunks.append(own[first + found[0]])
                 values.append(found[5])
             chunk, value = np.concatenate(chunks), np.concatenate(values)
+            if not len(value):
+                continue
             order = np.argsort(value % shards, kind="stable")
             chunk, value = chunk[order], value[order]
             shard, begin = np.unique(value % shards, return_index=True)
