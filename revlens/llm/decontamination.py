@@ -37,13 +37,13 @@ def plain(text: str) -> bytes:
 def walks() -> list[tuple[np.ndarray, frozenset[int]]]:
     """For each repetition: which bytes move the walk on at each step, and the sampled steps."""
     random = np.random.default_rng(7)
-    return [(random.integers(0, 2, (STEPS, 256)).astype(np.int32),
+    return [(random.integers(0, 2, (STEPS, 256)).astype(np.intp),
              frozenset(random.choice(STEPS, SAMPLED, replace=False).tolist())) for _ in range(REPETITIONS)]
 
 
 def word_starts(text: np.ndarray) -> np.ndarray:
     blank = (text == 32) | (text == 0)
-    return np.nonzero(~blank & np.concatenate([[True], blank[:-1]]))[0].astype(np.int32)
+    return np.nonzero(~blank & np.concatenate([[True], blank[:-1]]))[0]
 
 
 def hashes(text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,32 +55,42 @@ def hashes(text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, n
         at, found = starts.copy(), np.zeros(len(starts), np.uint64)
         last = starts
         for step in range(max(sampled) + 1):
-            byte = text[at]
+            byte = text.take(at)
             if step in sampled:
                 found = (found ^ byte) * np.uint64(0x100000001B3) + np.uint64(step)
                 last = at.copy()
-            at += moves[step][byte]
+            at += moves[step].take(byte)
         yield found, last
 
 
-def edit_distance(item: bytes, text: bytes) -> int:
-    """Edits that turn ``item`` into the closest part of ``text``, by bit vectors over the item."""
+def edit_distance(item: bytes, text: bytes, most: int) -> int | None:
+    """Edits that turn ``item`` into the closest part of ``text``; None if over ``most``.
+
+    Works on bit vectors over the item. Each byte of text lowers the distance by
+    one at best, so it stops once the rest of the text can't bring it to ``most``.
+    """
     size = len(item)
     full, top = (1 << size) - 1, 1 << (size - 1)
     where: dict[int, int] = {}
     for i, byte in enumerate(item):
         where[byte] = where.get(byte, 0) | 1 << i
-    up, down, distance = full, 0, size
-    best = size
-    for byte in text:
-        match = where.get(byte, 0)
-        zero = (((match & up) + up) ^ up) | match | down
-        more, less = down | (full & ~(zero | up)), up & zero
-        distance += bool(more & top) - bool(less & top)
-        best = min(best, distance)
-        more, less = more << 1 & full, less << 1 & full
-        up, down = less | (full & ~(zero | more)), more & zero
-    return best
+    up, down, distance, best = full, 0, size, size
+    for begin in range(0, len(text), 16):
+        if distance - (len(text) - begin) > most and best > most:
+            return None
+        for byte in text[begin:begin + 16]:
+            match = where.get(byte, 0)
+            zero = (((match & up) + up) ^ up) | match | down
+            more, less = down | (full & ~(zero | up)), up & zero
+            if more & top:
+                distance += 1
+            elif less & top:
+                distance -= 1
+                if distance < best:
+                    best = distance
+            more, less = more << 1 & full, less << 1 & full
+            up, down = less | (full & ~(zero | more)), more & zero
+    return best if best <= most else None
 
 
 @dataclass(frozen=True)
@@ -138,16 +148,17 @@ class ItemIndex:
                 doc = int(np.searchsorted(ends, starts[w]))
                 for k in range(a, b):
                     item = self.items[owners[k]]
-                    slack = int(len(item) * (1 - self.least)) + 1
-                    start = int(starts[w]) - int(offsets[k])
-                    place = (doc, int(owners[k]), start // slack)
+                    most = int((1 - self.least) * len(item) + 1e-9)
+                    start, step = int(starts[w]) - int(offsets[k]), most // 4 + 1
+                    place = (doc, int(owners[k]), start // step)
                     if place in tried:
                         continue
                     tried.add(place)
-                    begin = int(ends[doc]) - len(texts[doc])
-                    near = joined[max(begin, start - 2 * slack):min(int(ends[doc]), start + len(item) + 2 * slack)]
-                    edits = edit_distance(item, near)
-                    if edits <= (1 - self.least) * len(item):
+                    # Edits shift either end of the item by ``most`` bytes, other windows of this place by a step.
+                    begin, reach = int(ends[doc]) - len(texts[doc]), most + step
+                    near = joined[max(begin, start - reach):min(int(ends[doc]), start + len(item) + reach)]
+                    edits = edit_distance(item, near, most)
+                    if edits is not None:
                         best[doc][place[1]] = min(edits, best[doc].get(place[1], edits))
         if len(self.phrases):
             for doc, text in enumerate(texts):
