@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.training import MILLION, fold
+from revlens.llm.training import drawn, fold
 
 GRAM = 5
 SLOT_BITS = 18
@@ -86,8 +86,7 @@ def learned(docs: DataFrame) -> list[LanguageFilter]:
     """
     known = docs.filter("lang is not null and text is not null")
     counts = known.groupBy("lang").count()
-    drawn = known.join(F.broadcast(counts), "lang").filter(
-        F.pmod(F.xxhash64("doc_id"), F.lit(MILLION)) * F.col("count") < MILLION * SAMPLE_PER_LANGUAGE)
+    few = known.join(F.broadcast(counts), "lang").filter(drawn("doc_id", SAMPLE_PER_LANGUAGE, F.col("count")))
 
     def common(rows: pa.Table) -> pa.Table:
         found, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -99,7 +98,7 @@ def learned(docs: DataFrame) -> list[LanguageFilter]:
         best = np.lexsort([found, -counts])[:GRAMS_PER_LANGUAGE]
         return pa.table({"lang": rows["lang"][:1], "grams": pa.array([found[best].tobytes()], pa.binary())})
 
-    rows = (drawn.select("lang", "text").groupBy("lang")
+    rows = (few.select("lang", "text").groupBy("lang")
             .applyInArrow(common, "lang string, grams binary").collect())
     found = {r.lang: np.frombuffer(bytes(r.grams), np.uint64) for r in sorted(rows, key=lambda r: r.lang)}
     names = list(found)

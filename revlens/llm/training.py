@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MILLION = 1_000_000
+SHARES = 1 << 40
+
+
+def drawn(doc_id: str, rows: int, of: Column | int) -> Column:
+    """Whether a document is among about ``rows`` out of ``of``, by a hash of its id."""
+    place = F.pmod(F.xxhash64(doc_id), F.lit(SHARES)).cast("double")
+    return place * F.lit(of) < float(SHARES) * rows
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -22,7 +28,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col(label).alias("label"))
-    share = int(MILLION * min(1.0, rows / max(1, known.count())))
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(MILLION)) < share)
+    few = known.filter(drawn("doc_id", rows, known.count()))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
-        F.broadcast(drawn), "doc_id").select("text", "label")
+        F.broadcast(few), "doc_id").select("text", "label")
