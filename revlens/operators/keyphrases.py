@@ -13,32 +13,30 @@ Extraction from Individual Documents" (2010):
    occurrence is kept, and the list is ordered by score descending, then
    phrase ascending.
 
-Plan shape. Tokens and phrases are cut inside each row with regular
-expressions and array functions (no Python). Rows are then aggregated once
-on a compact content hash: identical review rows collapse (map-side first)
-into one row with a multiplicity, and every later window and aggregate is
-keyed by a superset of the hash, so Spark adds no further exchange. A
-review's words never leave its task, and a long review is just a longer
-array.
+Plan shape. One Arrow function finds and scores the phrases of each review.
+Nothing depends on other reviews, so no row is shuffled.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Set
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import content_key
 from revlens.operators import filters
 
-# A word token, or a run of other non-space characters (Unicode-aware).
-TOKEN = r"(?U)[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]+"
-WORD = r"(?U)^[\p{L}\p{N}_]+$"
-# Marks a token that ends a phrase; it cannot occur inside a word token.
-BREAK = "\u0001"
+# Characters that end a phrase: neither in a word nor white space. Python counts
+# the separators 1C to 1F as white space, Unicode does not.
+BREAKS = re.compile(r"(?:[^\w\s]|[\x1c-\x1f])+")
 # Scores are rounded so that equal sums compare equal whatever the order of
 # addition.
 SCORE_DIGITS = 9
-# Upper bound on the stop word list, which is inlined into the expression.
+# Upper bound on the stop word list, which every task gets.
 MAX_STOP_WORDS = 100_000
 
 
@@ -51,53 +49,52 @@ def stop_word_list(stop_words: DataFrame) -> list[str]:
     return sorted(r["word"] for r in rows)
 
 
-def phrase_words(text: Column, stop: list[str]) -> Column:
-    """ARRAY<ARRAY<STRING>>: the phrases of ``text``, each as its list of words."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
-    marked = F.transform(tokens, lambda t: F.when(
-        t.rlike(WORD) & ~t.isin(stop), t).otherwise(F.lit(BREAK)))
-    pieces = F.split(F.array_join(marked, " "), f" ?{BREAK}[ {BREAK}]*")
-    kept = F.filter(pieces, lambda p: p != F.lit(""))
-    return F.transform(kept, lambda p: F.split(p, " "))
+def phrases(text: str, stop: Set[str]) -> list[list[str]]:
+    """The phrases of a lower-case text in order, each as its words."""
+    found = []
+    for part in BREAKS.split(text):
+        words = []
+        for word in part.split():
+            if word not in stop:
+                words.append(word)
+            elif words:
+                found.append(words)
+                words = []
+        if words:
+            found.append(words)
+    return found
+
+
+def key_words(text: str, stop: Set[str]) -> list[tuple[float, str]]:
+    """(score, phrase) for every phrase of a lower-case text, best first, then by phrase."""
+    found = phrases(text, stop)
+    frequency, degree = Counter(), Counter()
+    for words in found:
+        for word in words:
+            frequency[word] += 1
+            degree[word] += len(words)
+    weights = {word: degree[word] / n for word, n in frequency.items()}
+    scored = [(round(sum([weights[word] for word in words]), SCORE_DIGITS), " ".join(words)) for words in found]
+    return sorted(scored, key=lambda x: (-x[0], x[1]))
 
 
 def score_phrases(rows: DataFrame, text_col: str, stop: list[str],
                   carry: list[str]) -> DataFrame:
-    """Add ``key_words`` (ARRAY<STRUCT<score, keywords>>) to every row of ``rows``.
+    """``carry`` and ``key_words`` (ARRAY<STRUCT<score, keywords>>) of every row of ``rows``.
 
-    ``carry`` names the columns kept in the output besides ``key_words``.
-    One output row per input row, repeated rows included.
+    One output row per input row, repeated rows included; a NULL text has no phrases.
     """
-    group = [*carry, text_col]
-    # Rows are identified by a 128-bit content key (see ``content_key``).
-    h1, h2 = content_key(rows, group)
-    # One shuffle on the content key. Partial aggregation collapses copies of
-    # a row inside each task first, so a row repeated a million times sends
-    # one row per task, not a million to one reducer.
-    distinct_rows = (rows.groupBy(h1.alias("_h1"), h2.alias("_h2"))
-                     .agg(F.count(F.lit(1)).alias("_copies"),
-                          *[F.first(c, ignorenulls=False).alias(c) for c in group]))
-    # (_h1, _h2) now identifies a row; every later step is keyed by it and
-    # runs in the tasks of that one shuffle.
-    keys = ["_h1", "_h2", *carry, "_copies"]
-    phrases = distinct_rows.select(
-        *keys, F.posexplode_outer(phrase_words(F.col(text_col), stop)).alias("_pidx", "_words"))
-    occurrences = phrases.select(
-        *keys, "_pidx", F.array_join("_words", " ").alias("_phrase"),
-        F.array_size("_words").alias("_plen"), F.explode_outer("_words").alias("_word"))
-    per_word = Window.partitionBy("_h1", "_h2", "_word")
-    word_scores = occurrences.withColumn(
-        "_wscore", F.sum("_plen").over(per_word) / F.count(F.lit(1)).over(per_word))
-    phrase_scores = (word_scores.groupBy(*keys, "_pidx", "_phrase")
-                     .agg(F.round(F.sum("_wscore"), SCORE_DIGITS).alias("_score")))
-    entry = F.when(F.col("_pidx").isNotNull(), F.struct(
-        (-F.col("_score")).alias("neg"), F.col("_phrase").alias("keywords")))
-    lists = phrase_scores.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_sorted"))
-    key_words = F.transform("_sorted", lambda s: F.struct(
-        (-s["neg"]).alias("score"), s["keywords"].alias("keywords")))
-    return (lists.withColumn("key_words", key_words)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*carry, "key_words"))
+    stops = frozenset(stop)
+
+    @F.arrow_udf("array<struct<score:double,keywords:string>>")
+    def scored(texts: pa.Array) -> pa.Array:
+        lists = [key_words(text or "", stops) for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, lists)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array([score for found in lists for score, _ in found], pa.float64()),
+             pa.array([phrase for found in lists for _, phrase in found], pa.string())], ["score", "keywords"]))
+
+    return rows.select(*carry, scored(F.lower(text_col)).alias("key_words"))
 
 
 def review_keyphrases(reviews: DataFrame, stop: list[str],

@@ -24,16 +24,17 @@ def test_appraisal_plans_are_native(spark, sf001, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_preference_and_keyword_plans_are_native(spark, sf001):
-    for df in [preferences.customer_category_matrix_at(spark, sf001),
-               keywords.keyword_weights_at(spark, sf001)]:
-        text = plan_text(df)
-        assert "EvalPython" not in text and "CartesianProduct" not in text
+def test_preference_plan_is_native(spark, sf001):
+    text = plan_text(preferences.customer_category_matrix_at(spark, sf001))
+    assert "EvalPython" not in text and "CartesianProduct" not in text
 
 
-def test_keyphrase_scoring_shuffles_once(spark, sf001):
+def test_keyphrases_are_scored_in_one_pass_without_a_shuffle(spark, sf001):
     text = plan_text(keywords.review_keyphrases_at(spark, sf001))
-    assert text.count("Exchange") == 1
+    assert "Exchange" not in text and "BatchEvalPython" not in text
+    assert text.count("ArrowEvalPython") == 1
+    weights = plan_text(keywords.keyword_weights_at(spark, sf001))
+    assert "CartesianProduct" not in weights and "BatchEvalPython" not in weights
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):

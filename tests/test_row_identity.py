@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from revlens.functions import columns as C
-from revlens.operators.keyphrases import phrase_words
+from revlens.operators.keyphrases import phrases
 from revlens.plans import reports
 
 
@@ -30,10 +30,9 @@ def test_different_rows_have_different_text(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_long_runs_of_stop_words_and_marks(spark):
-    df = spark.createDataFrame([("red box " + "the " * 100_000 + "blue pen",), ("good " + ". " * 100_000 + "bad",)], "t string")
-    assert [r[0] for r in df.select(phrase_words(F.col("t"), ["the"])).collect()] == [
-        [["red", "box"], ["blue", "pen"]], [["good"], ["bad"]]]
+def test_long_runs_of_stop_words_and_marks():
+    assert phrases("red box " + "the " * 100_000 + "blue pen", {"the"}) == [["red", "box"], ["blue", "pen"]]
+    assert phrases("good " + ". " * 100_000 + "bad", {"the"}) == [["good"], ["bad"]]
 
 
 def test_seconds_are_read_from_any_number(spark):
