@@ -15,6 +15,8 @@ folder:
   readers keep the latest per review id (rule ``latest``);
 * each micro-batch writes its own folder named by the batch id, so a batch
   replayed after a restart replaces its own output and counts nothing twice;
+* closed crawl hours are appended once each to a Parquet sink, exactly once
+  through the sink log;
 * de-duplication keeps a 256-bit digest of every row seen in state and
   appends first copies to a Parquet sink (exactly once through the sink log).
 """
@@ -113,65 +115,43 @@ def start_daily_activity(stream: DataFrame, result_path: str, checkpoint: str,
                   result_path=result_path)
 
 
+def crawl_hours(reviews: DataFrame) -> DataFrame:
+    """Arrivals per category and UTC hour of crawling, and how many of them were late."""
+    return (reviews.groupBy("category", F.window("crawled_at", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(quality.is_late()).alias("late_rows"))
+            .select("category", F.col("w.start").alias("window_start"), "rows", "late_rows"))
+
+
 def start_crawl_volume(stream: DataFrame, result_path: str, checkpoint: str,
-                       delay: str = "6 hours", available_now: bool = True,
-                       closed_path: str | None = None) -> StreamingQuery:
-    """Hourly arrivals per category by crawl time, and how many arrived late.
-
-    The watermark on ``crawled_at`` lets state for an hour be dropped once
-    rows more than ``delay`` newer have arrived; rows a little out of order
-    still land in their own hour. Each micro-batch appends the hours it
-    changed to the result table, whose readers keep each hour's latest
-    counts. With ``closed_path``, hours that the watermark has passed are
-    also appended there once, as final rows: an append-only table of closed
-    hours. Its progress (the latest crawl time seen) is kept beside it, and a
-    replayed batch rewrites the same batch of closed hours.
-    """
-    agg = (stream.withWatermark("crawled_at", delay)
-           .groupBy("category", F.window("crawled_at", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_if(quality.is_late()).alias("late_rows"),
-                F.max("crawled_at").alias("_last")))
-    delay_seconds = _seconds(delay)
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the hourly arrivals per category current.
 
+    There is no watermark: every arrival counts in its own hour, however far
+    out of order. The state holds one small row per category and hour.
+    """
     def handler(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("category", F.col("w.start").alias("window_start"), "rows", "late_rows")
-        current_table.replace_rows(spark, result_path, rows, ["category", "window_start"], batch_id)
-        if closed_path:
-            _append_closed_hours(spark, batch, batch_id, result_path, closed_path, delay_seconds)
-    return _start(agg, "crawl_volume", checkpoint, handler, available_now=available_now,
+        current_table.replace_rows(batch.sparkSession, result_path, batch, ["category", "window_start"], batch_id)
+    return _start(crawl_hours(stream), "crawl_volume", checkpoint, handler, available_now=available_now,
                   result_path=result_path)
 
 
-def _seconds(delay: str) -> int:
-    amount, unit = delay.split()
-    per = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(amount) * per
-
-
-def _append_closed_hours(spark: SparkSession, batch: DataFrame, batch_id: int, result_path: str,
-                         closed_path: str, delay_seconds: int) -> None:
-    """Append the hours that became final in this batch to the closed-hours table."""
-    progress = current_table.ResultTable(f"{closed_path.rstrip('/')}/_progress", ["k"], "replace")
-    seen = progress.read(spark)
-    before = seen.first()["last"] if seen is not None else None
-    batch_last = batch.select(F.unix_seconds(F.max("_last"))).first()[0]
-    known = [v for v in (before, batch_last) if v is not None]
-    last = max(known) if known else None
-    progress.merge(spark, spark.createDataFrame([(1, last)], "k int, last long"), batch_id)
-    if last is None:
-        return
-    end = F.unix_seconds("window_start") + 3600
-    closed = current_table.ResultTable(result_path, ["category", "window_start"]).read(spark)
-    closed = closed.where(end <= last - delay_seconds)
-    if before is not None:
-        closed = closed.where(end > before - delay_seconds)
-    current_table.ResultTable(closed_path, ["category", "window_start"]).merge(spark, closed, batch_id)
-
-
-def read_closed_hours(spark: SparkSession, closed_path: str) -> DataFrame | None:
-    """Every hour appended to the closed-hours table so far."""
-    return current_table.ResultTable(closed_path, ["category", "window_start"]).read(spark)
+def start_closed_crawl_hours(stream: DataFrame, sink_path: str, checkpoint: str,
+                             delay: str = "6 hours", available_now: bool = True) -> StreamingQuery:
+    """Append each hour once, when crawls more than ``delay`` after its end have arrived.
+
+    For readers that need rows that never change. What arrives after its hour
+    was closed is counted by ``start_crawl_volume`` only.
+    """
+    writer = (crawl_hours(stream.withWatermark("crawled_at", delay)).writeStream
+              .queryName("closed_crawl_hours").outputMode("append").format("parquet")
+              .option("path", sink_path).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_closed_hours(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Every hour closed so far."""
+    return spark.read.schema("category string, window_start timestamp, rows bigint, late_rows bigint").parquet(sink_path)
 
 
 def row_digest(df: DataFrame) -> F.Column:

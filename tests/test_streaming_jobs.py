@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from revlens import schemas
 from revlens.operators import preferences, ratings
 from revlens.operators.latest import latest_versions
@@ -105,17 +107,38 @@ def test_dedupe_passes_each_distinct_row_once(spark, scratch):
         {("v1", "3"): 1, ("v2", None): 1, ("v3", "1,234"): 1, ("v1", "7"): 1, ("v4", None): 1})
 
 
+def test_crawls_far_out_of_order_still_count(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    land(spark, arrivals(spark), folder, 3)
+    result, ckpt = os.path.join(scratch, "volume"), os.path.join(scratch, "volume_ckpt")
+    jobs.start_crawl_volume(jobs.review_stream(spark, folder, 1), result, ckpt).awaitTermination()
+    # The latest crawl was at 15:15; this one, made up like the others, is from ten hours before.
+    early = arrivals(spark).limit(1).withColumn("crawled_at", F.lit(dt.datetime(2021, 3, 1, 5, 15)))
+    early.write.mode("append").parquet(folder)
+    jobs.start_crawl_volume(jobs.review_stream(spark, folder, 1), result, ckpt).awaitTermination()
+    got = {r["window_start"].hour: r["rows"] for r in
+           jobs.read_result(spark, "crawl_volume", result, ["window_start", "rows"]).collect()}
+    assert got == {5: 1, 10: 2, 11: 1, 12: 1, 13: 1, 15: 1}
+
+
 def test_closed_hours_are_appended_once(spark, scratch):
     folder = os.path.join(scratch, "in")
     land(spark, arrivals(spark), folder, 3)
-    result = os.path.join(scratch, "volume")
-    closed = os.path.join(scratch, "closed")
-    ckpt = os.path.join(scratch, "volume_ckpt")
-    for _ in range(2):
-        jobs.start_crawl_volume(jobs.review_stream(spark, folder, 1), result, ckpt,
-                                delay="1 hour", closed_path=closed).awaitTermination()
-    got = {r["window_start"].hour: (r["rows"], r["late_rows"])
-           for r in jobs.read_closed_hours(spark, closed).collect()}
+    closed, ckpt = os.path.join(scratch, "closed"), os.path.join(scratch, "closed_ckpt")
+
+    def run_job():
+        jobs.start_closed_crawl_hours(jobs.review_stream(spark, folder, 1), closed, ckpt,
+                                      delay="1 hour").awaitTermination()
+        return sorted((r["window_start"].hour, r["rows"], r["late_rows"])
+                      for r in jobs.read_closed_hours(spark, closed).collect())
+
     # The latest crawl is at 15:15, so with a one-hour delay every hour ending
     # by 14:15 is closed: 10, 11, 12 and 13 o'clock.
-    assert got == {10: (2, 0), 11: (1, 0), 12: (1, 1), 13: (1, 0)}
+    expected = [(10, 2, 0), (11, 1, 0), (12, 1, 1), (13, 1, 0)]
+    assert run_job() == expected
+    # Without its last commit, the job replays that batch.
+    commits = os.path.join(ckpt, "commits")
+    last = max((x for x in os.listdir(commits) if x.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert run_job() == expected
