@@ -10,11 +10,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import nsmallest
 from json import dumps, loads
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from revlens.llm.training import fold, labelled_sample
 
 SAMPLE = 16_000
 MAX_TERMS = 5_000
-PREFIXES = range(4, 8)
+PREFIXES = range(3, 9)
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs used for letters.
 LOOKALIKES = str.maketrans({
     "а": "a", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j", "о": "o", "р": "p", "ѕ": "s",
@@ -65,19 +68,21 @@ class Matcher:
         self.automaton.make_automaton()
 
     def weight(self, text: str) -> float:
-        """Summed weight of the terms in a folded text for its length, 0 without any."""
+        """Summed weight of the terms in a folded text over the root of its length, 0 without any."""
         if not self.lexicon.terms:
             return 0.0
-        total, end = 0.0, len(text)
-        for last, found in self.automaton.iter(text):
-            for size, prefix, weight in found:
-                start, after = last - size + 1, last + 1
-                if start and text[start - 1].isalnum() or not prefix and after < end and text[after].isalnum():
-                    continue
-                if self.lexicon.harmless and self.lexicon.harmless.intersection(phrases(text, start, after)):
-                    continue
-                total += weight
-        return total / math.log2(4 + end) if total else 0.0
+        total = sum(weight for start, end, weight in self.found(text)
+                    if not self.lexicon.harmless or self.lexicon.harmless.isdisjoint(phrases(text, start, end)))
+        return total / math.sqrt(1 + len(text) / 100)
+
+    def found(self, text: str) -> Iterator[tuple[int, int, float]]:
+        """Start, end and weight of each term in a folded text, at word boundaries only."""
+        size = len(text)
+        for last, terms in self.automaton.iter(text):
+            for length, prefix, weight in terms:
+                start, end = last - length + 1, last + 1
+                if not (start and text[start - 1].isalnum()) and (prefix or end == size or not text[end].isalnum()):
+                    yield start, end, weight
 
     def score(self, text: str) -> float:
         odds = self.lexicon.offset + self.lexicon.slope * self.weight(folded(text))
@@ -92,67 +97,89 @@ def phrases(text: str, start: int, end: int) -> list[str]:
     return [" ".join([*before, word]), " ".join([word, *rest.split()[:1]])]
 
 
-def terms_of(text: str) -> set[str]:
-    """Distinct words of a folded text and their beginnings, marked ``*``."""
-    words = set(_WORDS.findall(text))
-    return words | {w[:n] + "*" for w in words for n in PREFIXES if len(w) > n}
+def terms_of(word: str) -> list[str]:
+    """A folded word and its beginnings, the latter marked ``*``."""
+    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
+
+
+def presence(texts: list[str], labels: list[int], support: float) -> dict[str, tuple[int, int]]:
+    """For each term in ``support`` toxic texts or more: how many clean and toxic texts have it."""
+    words = [set(_WORDS.findall(t)) for t in texts]
+    toxic = Counter(term for own, x in zip(words, labels, strict=True) if x
+                    for term in {t for w in own for t in terms_of(w)})
+    toxic = {term: n for term, n in toxic.items() if n >= support}
+    known: dict[str, list[str]] = {}
+    clean = Counter()
+    for own, x in zip(words, labels, strict=True):
+        if not x:
+            for w in own:
+                if w not in known:
+                    known[w] = [t for t in terms_of(w) if t in toxic]
+            clean.update({t for w in own for t in known[w]})
+    return {term: (clean[term], n) for term, n in toxic.items()}
+
+
+def longest(text: str) -> list[str]:
+    """The three longest words of a folded text, which its near-copies mostly share."""
+    return nsmallest(3, set(_WORDS.findall(text)), key=lambda w: (-len(w), w))
 
 
 def learn(texts: list[str], toxic: list[int]) -> Lexicon:
     """A lexicon from labelled texts.
 
-    Copies count once. A term is kept if it is in one of 200 toxic texts, in
-    four at least, and 100 times likelier there than in others. Beginnings of
-    words come first, since they stand for all words that share them. Phrases
-    around a term that three clean texts share, and no toxic one, are harmless.
+    Copies and near-copies count once. A term is kept if it is more than twice
+    as likely in toxic texts even with both counts two deviations off, and
+    weighs the logarithm of how much likelier it is. Of a word and its
+    beginnings, the one that tells most about most texts stands for all.
+    Phrases around a term that three clean texts share, and no toxic one, are
+    harmless.
     """
-    distinct = {folded(t): x for t, x in zip(texts, toxic, strict=True)}
-    texts, toxic = list(distinct), list(distinct.values())
-    support = max(4, sum(toxic) / 200)
-    seen = {0: Counter(), 1: Counter()}
-    candidates = Counter(term for t, x in zip(texts, toxic, strict=True) if x for term in terms_of(t))
-    candidates = {term: n for term, n in candidates.items() if n >= support}
-    for text, x in zip(texts, toxic, strict=True):
-        seen[x].update(terms_of(text) & candidates.keys())
+    distinct = {(x, *longest(t)): (t, x) for t, x in sorted(zip(map(folded, texts), toxic, strict=True))}
+    texts, toxic = [t for t, _ in distinct.values()], [x for _, x in distinct.values()]
     n_toxic = sum(toxic)
-    ratio = {term: math.log((n + 0.5) / (n_toxic + 1)) - math.log((seen[0][term] + 0.5) / (len(texts) - n_toxic + 1))
-             for term, n in candidates.items()}
+    ratio, told = {}, {}
+    for term, (clean, bad) in presence(texts, toxic, max(4, n_toxic / 200)).items():
+        ratio[term] = math.log((bad + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (len(texts) - n_toxic + 1))
+        least, most = (bad - 2 * math.sqrt(bad)) / n_toxic, (clean + 2 * math.sqrt(clean) + 2) / (len(texts) - n_toxic + 1)
+        if least > 2 * most:
+            told[term] = bad * math.sqrt(math.log(least / most))
     terms: dict[str, float] = {}
-    for term in sorted(ratio, key=lambda t: (len(t), t)):
+    stems: set[str] = set()
+    for term in sorted(told, key=lambda t: (-told[t], -len(t), t)):
         word = term.rstrip("*")
-        if ratio[term] >= math.log(100) and not any(word[:n] + "*" in terms for n in PREFIXES):
+        if len(terms) < MAX_TERMS and word not in stems and not any(word[:n] + "*" in terms for n in PREFIXES):
             terms[term] = ratio[term]
-    terms = dict(sorted(terms.items(), key=lambda x: (-x[1] * candidates[x[0]], x[0]))[:MAX_TERMS])
+            stems.update(word[:n] for n in range(1, len(word) + 1))
     around = defaultdict(lambda: [0, 0])
     matcher = Matcher(Lexicon(terms, frozenset(), 1.0, 0.0))
     for text, x in zip(texts, toxic, strict=True):
-        if matcher.weight(text):
-            for last, found in matcher.automaton.iter(text):
-                for phrase in phrases(text, last - found[0][0] + 1, last + 1):
-                    around[phrase][x] += 1
+        for start, end, _ in matcher.found(text) if terms else ():
+            for phrase in phrases(text, start, end):
+                around[phrase][x] += 1
     harmless = frozenset(p for p, (clean, bad) in around.items() if clean >= 3 and not bad)
     matcher = Matcher(Lexicon(terms, harmless, 1.0, 0.0))
     return Lexicon(terms, harmless, *logistic([matcher.weight(t) for t in texts], toxic))
 
 
 def logistic(weights: list[float], labels: list[int], steps: int = 30, ridge: float = 0.05) -> tuple[float, float]:
-    """Slope and offset of the label's log-odds over one number, by Newton's method."""
-    slope, offset = 0.0, -3.0
+    """Slope and offset of the label's log-odds over one number, by Newton's method with halved steps."""
+    x, y = np.array(weights, float), np.array(labels, float)
+
+    def loss(slope: float, offset: float) -> float:
+        odds = offset + slope * x
+        return float((np.logaddexp(0, odds) - y * odds).sum() + ridge / 2 * (slope ** 2 + (offset + 3) ** 2))
+
+    at = np.array([0.0, -3.0])
     for _ in range(steps):
-        g = [ridge * slope, ridge * (offset + 3)]
-        h = [ridge, 0.0, ridge]
-        for x, y in zip(weights, labels, strict=True):
-            p = 1 / (1 + math.exp(-max(-50.0, min(50.0, offset + slope * x))))
-            v = p * (1 - p)
-            g[0] += (p - y) * x
-            g[1] += p - y
-            h[0] += v * x * x
-            h[1] += v * x
-            h[2] += v
-        det = h[0] * h[2] - h[1] ** 2
-        slope -= max(-5.0, min(5.0, (h[2] * g[0] - h[1] * g[1]) / det))
-        offset -= max(-5.0, min(5.0, (h[0] * g[1] - h[1] * g[0]) / det))
-    return slope, offset
+        p = 1 / (1 + np.exp(-np.clip(at[1] + at[0] * x, -50, 50)))
+        v = p * (1 - p)
+        gradient = np.array([((p - y) * x).sum() + ridge * at[0], (p - y).sum() + ridge * (at[1] + 3)])
+        curve = np.array([[(v * x * x).sum() + ridge, (v * x).sum()], [(v * x).sum(), v.sum() + ridge]])
+        step, before = np.linalg.solve(curve, gradient), loss(*at)
+        while loss(*(at - step)) > before and abs(step).max() > 1e-9:
+            step = step / 2
+        at = at - step
+    return float(at[0]), float(at[1])
 
 
 def learned(sample: DataFrame) -> str:
