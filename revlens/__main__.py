@@ -38,6 +38,9 @@ def _parser() -> argparse.ArgumentParser:
         j = job(name, text)
         j.add_argument("--reviews", required=True)
         j.add_argument("--products", required=True)
+        if name != "text-weighted-appraisal":
+            j.add_argument("--image-weight", type=int, default=1, help="weight of an image in ratings")
+            j.add_argument("--vote-weight", type=int, default=1, help="weight of a vote in ratings")
         if name == "engagement-appraisal":
             j.add_argument("--more-than", type=int, default=100)
     j = job("customer-preferences", "verified review counts per customer and preferred category")
@@ -56,13 +59,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(args.master)
     if args.job == "engagement-appraisal":
         appraisal.run_engagement_appraisal(spark, args.reviews, args.products, args.out,
-                                           args.format, args.more_than, category=args.category)
+                                           args.format, args.more_than, category=args.category,
+                                           image_weight=args.image_weight, vote_weight=args.vote_weight)
     elif args.job == "text-weighted-appraisal":
         appraisal.run_text_weighted_appraisal(spark, args.reviews, args.products, args.out,
                                               args.format, category=args.category)
     elif args.job == "purchase-regression":
         prediction.run_purchase_regression(spark, args.reviews, args.products, args.out,
-                                           args.format, category=args.category)
+                                           args.format, category=args.category,
+                                           image_weight=args.image_weight, vote_weight=args.vote_weight)
     elif args.job == "customer-preferences":
         paths = dict(item.split("=", 1) for item in args.review)
         preferences.run_customer_preferences(spark, paths, args.out, args.format)

@@ -56,7 +56,7 @@ def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
 
 
 def fill_numeric(df: DataFrame, value: int | float = 0) -> DataFrame:
-    """Fill every numeric column's NULLs with ``value``; strings stay NULL."""
+    """Fill NULL and NaN in every numeric column with ``value``; all other columns stay as they are."""
     return df.fillna(value)
 
 

@@ -124,6 +124,23 @@ def keyword_weights(phrases: DataFrame, scale: float = 10.0) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"))
 
 
+def phrase_ratings(reviews: DataFrame, stop: list[str]) -> DataFrame:
+    """Per (category, alphabetic phrase): the reviews that use it and how they rate.
+
+    A phrase counts once per review. ``category_mean`` is the mean rating of all
+    reviews with a text and a rating, those without a phrase included.
+    """
+    rated = filters.with_text(reviews).where(F.col("overall").isNotNull())
+    phrases = score_phrases(rated, "reviewText", stop, ["category", "overall"]).select(
+        "category", "overall", F.explode(F.array_distinct("key_words.keywords")).alias("text"))
+    found = filters.alphabetic_phrases(phrases).groupBy("category", "text").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("overall") >= 4).alias("positive"),
+        F.avg("overall").alias("mean_overall"))
+    means = rated.groupBy("category").agg(F.avg("overall").alias("category_mean"))
+    return found.join(F.broadcast(means), "category").select(
+        "category", "text", "reviews", "positive", "mean_overall", "category_mean")
+
+
 def top_keywords(weights: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` heaviest phrases per category; values compare rounded to 6 places."""
     w = Window.partitionBy("category").orderBy(

@@ -37,9 +37,10 @@ def attach_attributes(rated: DataFrame, products: DataFrame) -> DataFrame:
     return rated.join(attrs, ratings.PRODUCT_KEYS, "inner")
 
 
-def product_feature_join(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def product_feature_join(reviews: DataFrame, products: DataFrame,
+                         image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Engagement ratings joined to dollar-priced, branded product rows (repeats kept)."""
-    rated = ratings.product_engagement_rating(reviews)
+    rated = ratings.product_engagement_rating(reviews, image_weight, vote_weight)
     clean_products = filters.branded(filters.dollar_priced(products))
     joined = attach_attributes(rated, clean_products)
     return joined.select(

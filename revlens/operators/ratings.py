@@ -52,9 +52,29 @@ def text_weighted_rating(reviews: DataFrame, keys: list[str] = PRODUCT_KEYS,
     return reviews.groupBy(*keys).agg(*aggs)
 
 
-def product_engagement_rating(reviews: DataFrame) -> DataFrame:
+def product_engagement_rating(reviews: DataFrame, image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Engagement rating and purchase count of every product over verified reviews."""
-    return engagement_rating(filters.verified_only(reviews))
+    return engagement_rating(filters.verified_only(reviews), image_weight=image_weight, vote_weight=vote_weight)
+
+
+def ratings_by_weights(reviews: DataFrame, weights: list[tuple[float, float]]) -> DataFrame:
+    """Each product's engagement rating under every (image weight, vote weight).
+
+    A weighted mean is linear in both weights, so one aggregate of six sums
+    serves any number of pairs.
+    """
+    images, votes = C.image_count("image"), C.vote_count("vote").cast("bigint")
+    o = F.col("overall")
+    sums = filters.verified_only(reviews).groupBy(*PRODUCT_KEYS).agg(
+        F.sum(o).alias("_o"), F.sum(o * images).alias("_oi"), F.sum(o * votes).alias("_ov"),
+        F.count(F.lit(1)).alias("_n"), F.sum(images).alias("_i"), F.sum(votes).alias("_v"))
+    pairs = F.array(*[F.struct(F.lit(float(i)).alias("image_weight"), F.lit(float(v)).alias("vote_weight"))
+                      for i, v in weights])
+    i, v = F.col("image_weight"), F.col("vote_weight")
+    return sums.select("*", F.inline(pairs)).select(
+        *PRODUCT_KEYS, "image_weight", "vote_weight",
+        F.try_divide(F.col("_o") + i * F.col("_oi") + v * F.col("_ov"),
+                     F.col("_n") + i * F.col("_i") + v * F.col("_v")).alias("weighted_avg"))
 
 
 def product_text_weighted_rating(reviews: DataFrame) -> DataFrame:

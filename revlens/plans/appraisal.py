@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import filters, ratings, topk
-from revlens.session import work_path
+from revlens.session import materialize, work_path
 from revlens.sources import results, tables
 
 MOST_PURCHASED = "most_purchased"
 BEST_RATED = "best_rated"
+#: (image weight, vote weight) pairs compared by default.
+WEIGHT_PAIRS = [(1, 1), (0, 0), (1, 0), (0, 1)]
 LIST_COLUMNS = ["category", "list", "rank", "product_name", "num_purchases", "final_weighted_avg"]
 
 
@@ -44,21 +46,27 @@ def title_lists(titles: DataFrame, k_purchased: int = 100, k_rated: int = 1000)
             .unionByName(best.withColumn("list", F.lit(BEST_RATED)).select(*LIST_COLUMNS)))
 
 
-def popular_product_ratings(reviews: DataFrame, more_than: int = 100) -> DataFrame:
+def popular_product_ratings(reviews: DataFrame, more_than: int = 100,
+                            image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Engagement ratings of products with more than ``more_than`` purchases."""
-    return filters.popular_products(ratings.product_engagement_rating(reviews), more_than)
+    return filters.popular_products(
+        ratings.product_engagement_rating(reviews, image_weight, vote_weight), more_than)
 
 
-def engagement_titles(reviews: DataFrame, products: DataFrame, more_than: int = 100) -> DataFrame:
+def engagement_titles(reviews: DataFrame, products: DataFrame, more_than: int = 100,
+                      image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Per (category, title): max purchases and max engagement rating of popular products."""
-    titled = ratings.attach_titles(popular_product_ratings(reviews, more_than), products)
+    titled = ratings.attach_titles(
+        popular_product_ratings(reviews, more_than, image_weight, vote_weight), products)
     return ratings.by_title(titled)
 
 
 def engagement_appraisal(reviews: DataFrame, products: DataFrame, more_than: int = 100,
-                         k_purchased: int = 100, k_rated: int = 1000) -> DataFrame:
+                         k_purchased: int = 100, k_rated: int = 1000,
+                         image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Most-purchased and best-rated titles per category by engagement rating."""
-    return title_lists(engagement_titles(reviews, products, more_than), k_purchased, k_rated)
+    titles = engagement_titles(reviews, products, more_than, image_weight, vote_weight)
+    return title_lists(titles, k_purchased, k_rated)
 
 
 def text_weighted_titles(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -99,6 +107,24 @@ def products_by_popularity(reviews: DataFrame) -> DataFrame:
         "weighted_avg")
 
 
+def rating_weight_sensitivity(reviews: DataFrame, weights: list[tuple[float, float]] = WEIGHT_PAIRS) -> DataFrame:
+    """Every product's rating and rank for each (image weight, vote weight).
+
+    ``rank_gain`` is how many places a product gains over its rank with both
+    weights at 1.
+    """
+    pairs = list(dict.fromkeys((float(i), float(v)) for i, v in weights))
+    rated = ratings.ratings_by_weights(reviews, list(dict.fromkeys([(1.0, 1.0), *pairs])))
+    order = [F.round("weighted_avg", 6).desc_nulls_last(), F.col("asin").asc()]
+    ranked = materialize(topk.rank_all(rated, ["category", "image_weight", "vote_weight"], order))
+    usual = (ranked.where((F.col("image_weight") == 1) & (F.col("vote_weight") == 1))
+             .select("category", "asin", F.col("rank").alias("_usual")))
+    asked = ranked if (1.0, 1.0) in pairs else ranked.where((F.col("image_weight") != 1) | (F.col("vote_weight") != 1))
+    return asked.join(usual, ["category", "asin"]).select(
+        "category", "asin", "image_weight", "vote_weight", "weighted_avg",
+        F.col("rank").cast("bigint").alias("rank"), (F.col("_usual") - F.col("rank")).cast("bigint").alias("rank_gain"))
+
+
 def write_lists(lists: DataFrame, output_path: str) -> None:
     """Save the lists as CSV with a header, replacing earlier output.
 
@@ -118,14 +144,16 @@ def read_lists(spark: SparkSession, output_path: str) -> DataFrame:
 def run_engagement_appraisal(spark: SparkSession, reviews_path: str, products_path: str,
                              output_path: str, fmt: str = "parquet", more_than: int = 100,
                              k_purchased: int = 100, k_rated: int = 1000,
-                             category: str | None = None) -> DataFrame:
+                             category: str | None = None,
+                             image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Job entry point: read reviews and products, write both lists as CSV, return them.
 
     ``category`` tags every row when the files hold one category's records.
     """
     reviews = tables.tag_category(tables.read_reviews(spark, reviews_path, fmt), category)
     products = tables.tag_category(tables.read_products(spark, products_path, fmt), category)
-    lists = engagement_appraisal(reviews, products, more_than, k_purchased, k_rated)
+    lists = engagement_appraisal(reviews, products, more_than, k_purchased, k_rated,
+                                 image_weight, vote_weight)
     write_lists(lists, output_path)
     return read_lists(spark, output_path)
 
@@ -238,3 +266,8 @@ def product_purchase_share_report_at(spark: SparkSession, data_dir: str) -> Data
 def title_product_overlap_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles shared by several products and the spread of their purchases and ratings."""
     return ratings.title_product_overlap(titled_product_ratings_at(spark, data_dir))
+
+
+def rating_weight_sensitivity_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ratings and ranks with images and votes weighing 1 or 0."""
+    return rating_weight_sensitivity(tables.load(spark, data_dir, "reviews"))

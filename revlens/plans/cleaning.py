@@ -7,6 +7,7 @@ predicates into the Parquet reader and prunes unused columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.functions import columns as C
 from revlens.operators import filters
@@ -16,6 +17,13 @@ REVIEW_ROW = ["reviewID", "category", "asin", "overall", "reviewText"]
 PRODUCT_ROW = ["asin", "category", "title", "brand", "price"]
 
 
+def rating_columns(reviews: DataFrame) -> DataFrame:
+    """Reviews cut to what a rating job needs: product, stars, votes as a number and a count of 1."""
+    return filters.project_columns(reviews, {
+        "category": "category", "prod_id": "asin", "overall": "overall",
+        "vote_value": C.parse_int_text("vote"), "count": F.lit(1)})
+
+
 def review_weights(reviews: DataFrame) -> DataFrame:
     """Per review: votes, images, words, and the engagement and text weights."""
     return reviews.select(
@@ -74,3 +82,13 @@ def review_weights_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_values_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product row: the parsed price."""
     return product_price_values(tables.load(spark, data_dir, "products"))
+
+
+def numeric_nulls_filled_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with 0 for every missing number; texts, flags and lists keep their gaps."""
+    return filters.fill_numeric(tables.load(spark, data_dir, "reviews"))
+
+
+def review_projection_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews cut to the columns of a rating job."""
+    return rating_columns(tables.load(spark, data_dir, "reviews"))

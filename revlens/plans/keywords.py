@@ -94,3 +94,8 @@ def keyword_weights_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_cloud_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 heaviest key phrases per category, from the saved lists."""
     return keyword_cloud(_saved_positive(spark, data_dir))
+
+
+def keyphrase_ratings_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reviews that use a phrase rate, per category and phrase."""
+    return kp.phrase_ratings(tables.load(spark, data_dir, "reviews"), _stop(spark, data_dir))

@@ -21,12 +21,14 @@ COEFFICIENT_NAMES = {"w_price_num": "w_price", "w_weighted_avg": "w_rating",
                      "w_same_brand_purchase": "w_brand"}
 
 
-def model_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def model_rows(reviews: DataFrame, products: DataFrame,
+               image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Feature rows with the (leaky) brand mean, ready for a split.
 
     Checkpointed: the fit, the scoring and the quality report all read them.
     """
-    return materialize(pred.purchase_feature_rows(pred.product_feature_join(reviews, products)))
+    return materialize(pred.purchase_feature_rows(
+        pred.product_feature_join(reviews, products, image_weight, vote_weight)))
 
 
 def ridge_validation(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
@@ -53,7 +55,8 @@ def purchase_regression(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
 
 def run_purchase_regression(spark: SparkSession, reviews_path: str, products_path: str,
                             output_path: str, fmt: str = "parquet",
-                            reg_param: float = 0.5, category: str | None = None) -> DataFrame:
+                            reg_param: float = 0.5, category: str | None = None,
+                            image_weight: int = 1, vote_weight: int = 1) -> DataFrame:
     """Job entry point: fit per category, save actual and predicted rows as CSV.
 
     The CSV holds ``category, asin, type, num_purchase, r2``; the R2 column
@@ -62,7 +65,7 @@ def run_purchase_regression(spark: SparkSession, reviews_path: str, products_pat
     """
     reviews = tables.tag_category(tables.read_reviews(spark, reviews_path, fmt), category)
     products = tables.tag_category(tables.read_products(spark, products_path, fmt), category)
-    out = purchase_regression(model_rows(reviews, products), reg_param)
+    out = purchase_regression(model_rows(reviews, products, image_weight, vote_weight), reg_param)
     results.write_csv(out, output_path)
     return results.read_result_csv(spark, output_path, schemas.REGRESSION_OUTPUT)
 

@@ -9,9 +9,12 @@ as a dashboard process would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens import schemas
+from revlens.operators import filters, ratings
 from revlens.operators import preferences as prefs
+from revlens.operators.recommendations import best_unseen
 from revlens.session import work_path
 from revlens.sources import results, tables
 
@@ -36,6 +39,16 @@ def read_preferences(spark: SparkSession, path: str, categories: list[str]) -> D
     return results.read_result_csv(spark, path, schemas.preference_schema(categories))
 
 
+def customer_recommendations(reviews: DataFrame, categories: list[str], k: int = 10,
+                             more_than: int = 100) -> DataFrame:
+    """Per customer, the ``k`` best popular products of their preferred category, new to them."""
+    customers = (prefs.customer_category_preference(reviews, categories)
+                 .where(F.col("reviewerID").isNotNull())
+                 .select("reviewerID", F.col("most_often").alias("category")))
+    popular = filters.popular_products(ratings.product_engagement_rating(reviews), more_than)
+    return best_unseen(reviews, customers, popular, k)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     reviews = tables.load(spark, data_dir, "reviews")
     order = prefs.category_order(tables.load(spark, data_dir, "categories"))
@@ -86,3 +99,8 @@ def category_share_first_customers_at(spark: SparkSession, data_dir: str,
                                       n: int = 1000) -> DataFrame:
     """Category shares over the first n customers."""
     return prefs.category_share(prefs.first_customers(_saved_preferences(spark, data_dir), n))
+
+
+def customer_recommendations_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten popular products that are new to each customer, from their preferred category."""
+    return customer_recommendations(*_inputs(spark, data_dir))
