@@ -109,6 +109,27 @@ def model_comparison(spark: SparkSession, rows: DataFrame, categories: list[str]
     return out
 
 
+def brand_normalised_model(feature_join: DataFrame, reg_param: float = 0.5) -> DataFrame:
+    """Fit quality per category with brands as written, and with case and outer spaces folded.
+
+    Both fits use the same rows and the same split; only the brand means differ.
+    """
+    listings = materialize(feature_join)
+    written = materialize(pred.purchase_feature_rows(listings))
+    fold = F.lower(F.trim("brand"))
+    folded = materialize(pred.with_brand_mean(
+        written.drop("same_brand_purchase").withColumn("brand", fold), listings.withColumn("brand", fold)))
+    parts = []
+    for form, rows in (("as_written", written), ("folded", folded)):
+        counts = rows.groupBy("category").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("brand").alias("brands"))
+        fit = pred.r2_by_group(ridge_in_sample(rows, reg_param)).select("category", "r2")
+        held_out = ridge_validation(rows, reg_param).groupBy("category").agg(F.max("r2").alias("validation_r2"))
+        parts.append(counts.join(fit, "category", "left").join(held_out, "category", "left").select(
+            "category", F.lit(form).alias("brand_form"), "rows", "brands", "r2", "validation_r2"))
+    return parts[0].unionByName(parts[1])
+
+
 # Jobs over a folder holding one Parquet file per table.
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +224,8 @@ def purchase_random_forest_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_model_comparison_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation R2 of the three regressors per category."""
     return model_comparison(spark, _rows(spark, data_dir), _categories(spark, data_dir))
+
+
+def brand_normalised_purchase_model_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What brands written in several ways cost the purchase model."""
+    return brand_normalised_model(product_feature_join_at(spark, data_dir))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import prediction as pred
+from revlens.plans import prediction as plans
 
 
 def test_r2_hand_worked(spark):
@@ -87,3 +88,16 @@ def test_constant_features_and_labels_keep_their_rows(spark):
     other = df.withColumn("category", F.lit("new")).unionByName(df)
     scored = pred.ridge_predict(other, pred.ridge_fit(df, varying_only=False), how="left")
     assert scored.count() == 12 and scored.where("prediction is null").count() == 6
+
+
+def test_folded_brands_share_their_mean(spark):
+    # Listings made up for the test: "acme" is written in two ways, and purchases follow the folded brand.
+    rows = []
+    for i in range(40):
+        brand, bought = (("Acme", " acme ")[i // 2 % 2], 90) if i % 2 else (f"b{i}", 10 + i)
+        rows.append(("office", f"a{i}", f"t{i}", f"${i % 7 + 1}.50", brand, float(i % 5 + 1), bought + i % 3))
+    joined = spark.createDataFrame(rows, "category string, asin string, title string, price string, brand string, "
+                                         "weighted_avg double, num_purchase bigint")
+    got = {r.brand_form: r for r in plans.brand_normalised_model(joined).collect()}
+    assert {k: (r.rows, r.brands) for k, r in got.items()} == {"as_written": (40, 22), "folded": (40, 21)}
+    assert all(0.9 < r.r2 <= 1 and r.validation_r2 is not None for r in got.values())
