@@ -1,10 +1,11 @@
 """Benchmark decontamination: items whose text turns up in documents, small edits included.
 
-Windows of text are embedded by the CGK random walk, which turns a small edit
-distance into a small Hamming distance. Each repetition walks anew and hashes a
-few sampled places of the embedding; windows of an item and a document that
-share a hash are candidates. An exact edit distance between the item and the
-text around the window decides.
+Edits leave runs of an item whole. The shorter the run looked for, the surer an
+edited copy has one: each item gets the longest run that copies at the limit of
+edits still hold with the chance RECALL. Every place of a document that shares
+such a run with an item is a candidate. Edits next to the run, counted for many
+candidates at once, sort out chance hits, and an exact edit distance between the
+item and the text around the run decides.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import comb
 
 import ahocorasick
 import numpy as np
@@ -19,13 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STRIDE = 6
-STEPS = 64
-SAMPLED = 10
-REPETITIONS = 4
+RECALL = 0.995
+SIDE = 32
+DRIFT = 6
+PAIRS = 1 << 15
+SHORT = 60
 BLOCK = 20_000
 PART = 1 << 20
-_GAP = b"\x00"
+# Bytes that UTF-8 never has. Gaps of items and documents differ, so that no run goes on into them.
+_ITEM_GAP, _TEXT_GAP = b"\xfe", b"\xff"
+_MARGIN = SIDE + DRIFT + 8
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain(text: str) -> bytes:
@@ -33,34 +39,55 @@ def plain(text: str) -> bytes:
     return b" ".join(text.encode().lower().split())
 
 
-@lru_cache(maxsize=1)
-def walks() -> list[tuple[np.ndarray, frozenset[int]]]:
-    """For each repetition: which bytes move the walk on at each step, and the sampled steps."""
-    random = np.random.default_rng(7)
-    return [(random.integers(0, 2, (STEPS, 256)).astype(np.intp),
-             frozenset(random.choice(STEPS, SAMPLED, replace=False).tolist())) for _ in range(REPETITIONS)]
+@lru_cache(maxsize=1 << 16)
+def run_size(size: int, most: int) -> int:
+    """The longest run, up to 8 bytes, that ``most`` edits at random places leave whole with the chance RECALL."""
+    if size > 500:
+        # Longer items only have better chances.
+        return run_size(500, -(-500 * most // size))
+    for run in range(min(size, 8), 1, -1):
+        # Ways to place the edits so that all stretches between them are shorter than the run.
+        missed = sum((-1) ** j * comb(most + 1, j) * comb(size - j * run, most)
+                     for j in range(min(most + 1, (size - most) // run) + 1))
+        if missed <= (1 - RECALL) * comb(size, most):
+            return run
+    return 1
+
+
+def eights(text: bytes) -> np.ndarray:
+    """The 8 bytes from every place of a text, as numbers; the last 7 places have none."""
+    found = np.empty(len(text) // 8 * 8, np.uint64)
+    padded = text + bytes(8)
+    for i in range(8):
+        found[i::8] = np.frombuffer(padded, np.uint64, len(found) // 8, i)
+    return found[:len(text) - 7]
 
 
-def word_starts(text: np.ndarray) -> np.ndarray:
-    blank = (text == 32) | (text == 0)
-    return np.nonzero(~blank & np.concatenate([[True], blank[:-1]]))[0]
+def slots(keys: np.ndarray, run: int, bits: int) -> np.ndarray:
+    """Where the first ``run`` of 8 bytes belong in a table of 2 ** ``bits``."""
+    return ((keys << np.uint64(64 - 8 * run)) * _MIX >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def hashes(text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each repetition, the hash of every window and how far its walk went.
+def edits_beside(items: np.ndarray, at: np.ndarray, text: np.ndarray, place: np.ndarray, way: int) -> np.ndarray:
+    """Edits between SIDE bytes of text and the item, from a common place on; none after the item's end.
 
-    ``text`` needs STEPS more bytes after the last start.
+    ``way`` is 1 to read on and -1 to read back. Item and text may drift apart by DRIFT bytes.
     """
-    for moves, sampled in walks():
-        at, found = starts.copy(), np.zeros(len(starts), np.uint64)
-        last = starts
-        for step in range(max(sampled) + 1):
-            byte = text.take(at)
-            if step in sampled:
-                found = (found ^ byte) * np.uint64(0x100000001B3) + np.uint64(step)
-                last = at.copy()
-            at += moves[step].take(byte)
-        yield found, last
+    width = 2 * DRIFT + 1
+    item = items[at + way * np.arange(-DRIFT, SIDE + DRIFT)[:, None]]
+    after = item == _ITEM_GAP[0]
+    shift = np.arange(width, dtype=np.int8)[:, None]
+    cost = np.repeat(np.where(shift < DRIFT, 99, shift - DRIFT).astype(np.int8), len(at), 1)
+    for step in range(SIDE):
+        differ = item[step:step + width] != text[place + way * step]
+        differ &= ~after[step:step + width]
+        new = cost + differ
+        np.minimum(new[:-1], cost[1:] + np.int8(1), out=new[:-1])
+        new -= shift
+        for i in range(1, width):
+            np.minimum(new[i], new[i - 1], out=new[i])
+        cost = new + shift
+    return cost.min(axis=0)
 
 
 def edit_distance(item: bytes, text: bytes, most: int) -> int | None:
@@ -92,7 +119,6 @@ def edit_distance(item: bytes, text: bytes, most: int) -> int | None:
             up, down = less | (full & ~(zero | more)), more & zero
     return best if best <= most else None
 
-
 @dataclass(frozen=True)
 class Found:
     """An item in a document, by its place in the block, and how many edits apart."""
@@ -102,64 +128,87 @@ class Found:
 
 
 class ItemIndex:
-    """Hashed windows of a block of items.
-
-    A document is looked at from every STRIDE-th word, an item from all of its
-    words, so one of them meets whatever the offset. Items too short for that
-    are looked up as exact phrases.
-    """
+    """The runs of a block of items, by size. Items under SHORT bytes are looked up as exact phrases."""
 
     def __init__(self, items: list[bytes], least: float):
-        self.items, self.least = items, least
-        self.phrases = ahocorasick.Automaton()
-        joined = np.frombuffer(_GAP.join(items) + _GAP * (STEPS + 1), np.uint8)
-        ends = np.cumsum([len(x) + 1 for x in items]) - 1
-        starts = word_starts(joined)
-        owner = np.searchsorted(ends, starts)
-        offset = starts - (ends - [len(x) for x in items])[owner]
+        self.items = items
+        gap = _ITEM_GAP * _MARGIN
+        joined = gap + gap.join(items) + gap
+        self.joined, self.keys = np.frombuffer(joined, np.uint8), eights(joined)
+        self.sizes = np.array([len(x) for x in items], np.int64)
+        self.starts = np.cumsum(self.sizes + _MARGIN) - self.sizes
+        self.most = ((1 - least) * self.sizes + 1e-9).astype(np.int64)
+        # Edits among so many bytes next to a run: three standard deviations over the mean of a copy at the limit.
+        beside = np.arange(2 * SIDE + 1)
+        self.usual = (1 - least) * beside + 3 * np.sqrt((1 - least) * least * beside)
+        runs = np.array([run_size(*x) for x in zip(self.sizes.tolist(), self.most.tolist(), strict=True)])
+        runs[self.sizes < SHORT] = 0
         self.tables = []
-        whole = np.full(len(items), np.iinfo(np.int64).max)
-        for found, last in hashes(joined, starts):
-            inside = last < ends[owner]
-            whole = np.minimum(whole, np.bincount(owner[inside], minlength=len(items)))
-            order = np.argsort(found[inside], kind="stable")
-            keys = found[inside][order]
-            bits = np.zeros(1 << 20, bool)
-            bits[keys & np.uint64((1 << 20) - 1)] = True
-            self.tables.append((bits, keys, owner[inside][order], offset[inside][order]))
-        for i in np.nonzero(whole < STRIDE)[0]:
-            if items[i]:
-                key = " " + items[i].decode("latin-1") + " "
-                self.phrases.add_word(key, (*self.phrases.get(key, ()), int(i)))
+        for run in np.unique(runs[runs > 0]).tolist():
+            places = np.concatenate([np.arange(self.starts[i], self.starts[i] + self.sizes[i] - run + 1)
+                                     for i in np.nonzero(runs == run)[0]])
+            bits = min(len(places).bit_length() + 3, 24)
+            slot = slots(self.keys[places], run, bits)
+            count = np.bincount(slot, minlength=1 << bits)
+            first = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+            self.tables.append((run, bits, count > 0, first, places[np.argsort(slot, kind="stable")]))
+        self.phrases = ahocorasick.Automaton()
+        for i in np.nonzero(runs == 0)[0]:
+            key = " " + items[i].decode("latin-1") + " "
+            self.phrases.add_word(key, (*self.phrases.get(key, ()), int(i)))
         self.phrases.make_automaton()
 
+    def shared_runs(self, text: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Where runs that a text shares with items start in the text and in the items, and their least size."""
+        for run, bits, used, first, places in self.tables:
+            slot = slots(keys, run, bits)
+            hit = np.nonzero(used[slot])[0]
+            slot = slot[hit]
+            count = first[slot + 1] - first[slot]
+            total = np.cumsum(count, dtype=np.int64)
+            cuts = np.searchsorted(total, np.arange(PAIRS, total[-1] if len(total) else 0, PAIRS))
+            for part, begin, n in zip(*(np.split(x, cuts) for x in (hit, first[slot], count)), strict=True):
+                place = np.repeat(part, n)
+                at = places[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(len(place))]
+                same = (keys[place] ^ self.keys[at]) << np.uint64(64 - 8 * run) == 0
+                # A run that starts further left has been met there.
+                same &= text[place - 1] != self.joined[at - 1]
+                yield place[same], at[same], run
+
+    def candidates(self, text: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(place in the text, item, place in the item) of shared runs with few edits on both sides."""
+        for place, at, run in self.shared_runs(text, keys):
+            item = np.searchsorted(self.starts, at, "right") - 1
+            offset = at - self.starts[item]
+            beside = np.minimum(SIDE, self.sizes[item] - offset - run)
+            edits = edits_beside(self.joined, at + run, text, place + run, 1)
+            near = np.nonzero(edits <= np.minimum(self.most[item], self.usual[beside]))[0]
+            place, at, item, offset = place[near], at[near], item[near], offset[near]
+            edits = edits[near] + edits_beside(self.joined, at - 1, text, place - 1, -1)
+            beside = beside[near] + np.minimum(SIDE, offset)
+            near = edits <= np.minimum(self.most[item], self.usual[beside])
+            yield from zip(place[near].tolist(), item[near].tolist(), offset[near].tolist(), strict=True)
+
     def search(self, texts: list[bytes]) -> list[list[Found]]:
         """The items found in each text, each once, at its smallest distance."""
-        joined = _GAP.join(texts)
-        buffer = np.frombuffer(joined + _GAP * (STEPS + 1), np.uint8)
-        ends = np.cumsum([len(x) + 1 for x in texts]) - 1
+        gap = _TEXT_GAP * _MARGIN
+        joined = gap + _TEXT_GAP.join(texts) + gap
+        ends = _MARGIN + np.cumsum([len(x) + 1 for x in texts]) - 1
         best: list[dict[int, int]] = [{} for _ in texts]
         tried = set()
-        starts = word_starts(buffer)[::STRIDE]
-        for (found, _), (bits, keys, owners, offsets) in zip(hashes(buffer, starts), self.tables, strict=True):
-            likely = np.nonzero(bits[found & np.uint64((1 << 20) - 1)])[0]
-            first, after = (np.searchsorted(keys, found[likely], side) for side in ("left", "right"))
-            for w, a, b in zip(likely[after > first], first[after > first], after[after > first], strict=True):
-                doc = int(np.searchsorted(ends, starts[w]))
-                for k in range(a, b):
-                    item = self.items[owners[k]]
-                    most = int((1 - self.least) * len(item) + 1e-9)
-                    start, step = int(starts[w]) - int(offsets[k]), most // 4 + 1
-                    place = (doc, int(owners[k]), start // step)
-                    if place in tried:
-                        continue
-                    tried.add(place)
-                    # Edits shift either end of the item by ``most`` bytes, other windows of this place by a step.
-                    begin, reach = int(ends[doc]) - len(texts[doc]), most + step
-                    near = joined[max(begin, start - reach):min(int(ends[doc]), start + len(item) + reach)]
-                    edits = edit_distance(item, near, most)
-                    if edits is not None:
-                        best[doc][place[1]] = min(edits, best[doc].get(place[1], edits))
+        for at, i, offset in self.candidates(np.frombuffer(joined, np.uint8), eights(joined)):
+            doc, item, most = int(np.searchsorted(ends, at)), self.items[i], int(self.most[i])
+            start, step = at - offset, most // 4 + 1
+            place = (doc, i, start // step)
+            if place in tried:
+                continue
+            tried.add(place)
+            # Edits shift either end of the item by ``most`` bytes, other runs of this place by a step.
+            end, reach = int(ends[doc]), most + step
+            near = joined[max(end - len(texts[doc]), start - reach):min(end, start + len(item) + reach)]
+            edits = edit_distance(item, near, most)
+            if edits is not None:
+                best[doc][i] = min(edits, best[doc].get(i, edits))
         if len(self.phrases):
             for doc, text in enumerate(texts):
                 for _, items in self.phrases.iter(" " + text.decode("latin-1") + " "):
