@@ -5,7 +5,8 @@ edited copy has one: each item gets the longest run that copies at the limit of
 edits still hold with the chance RECALL. Every place of a document that shares
 such a run with an item is a candidate. Edits next to the run, counted for many
 candidates at once, sort out chance hits, and an exact edit distance between the
-item and the text around the run decides.
+item and the text around the run decides. Items under PHRASE bytes must also
+stand as whole words: "yes" isn't in "yesterday".
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 from math import comb
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ RECALL = 0.995
 SIDE = 32
 DRIFT = 6
 PAIRS = 1 << 15
-SHORT = 60
+PHRASE = 20
 BLOCK = 20_000
 PART = 1 << 20
 # Bytes that UTF-8 never has. Gaps of items and documents differ, so that no run goes on into them.
@@ -119,6 +119,24 @@ def edit_distance(item: bytes, text: bytes, most: int) -> int | None:
             up, down = less | (full & ~(zero | more)), more & zero
     return best if best <= most else None
 
+def inside_word(text: bytes, at: int) -> bool:
+    """Whether a place parts two letters or digits, in scripts with blanks between words.
+
+    Those have letters of one or two bytes. Longer ones count as words of their own.
+    """
+    return ((text[at - 1:at].isalnum() or 0xC3 <= text[at - 2] < 0xE0)
+            and (text[at:at + 1].isalnum() or 0xC3 <= text[at] < 0xE0))
+
+
+def whole_words(item: bytes, text: bytes, begin: int, end: int, edits: int) -> bool:
+    """Whether a part of ``text[begin:end]`` that is ``edits`` from the item isn't cut out of a longer word."""
+    edges = [i for i in range(begin, end + 1) if not inside_word(text, i)]
+    # The same bytes around both make the distance count the whole part.
+    around = _TEXT_GAP * (edits + 1)
+    return any(edit_distance(around + item + around, around + text[a:b] + around, edits) is not None
+               for a in edges for b in edges if abs(b - a - len(item)) <= edits)
+
+
 @dataclass(frozen=True)
 class Found:
     """An item in a document, by its place in the block, and how many edits apart."""
@@ -128,7 +146,7 @@ class Found:
 
 
 class ItemIndex:
-    """The runs of a block of items, by size. Items under SHORT bytes are looked up as exact phrases."""
+    """The runs of a block of items, by size."""
 
     def __init__(self, items: list[bytes], least: float):
         self.items = items
@@ -142,9 +160,8 @@ class ItemIndex:
         beside = np.arange(2 * SIDE + 1)
         self.usual = (1 - least) * beside + 3 * np.sqrt((1 - least) * least * beside)
         runs = np.array([run_size(*x) for x in zip(self.sizes.tolist(), self.most.tolist(), strict=True)])
-        runs[self.sizes < SHORT] = 0
         self.tables = []
-        for run in np.unique(runs[runs > 0]).tolist():
+        for run in np.unique(runs).tolist():
             places = np.concatenate([np.arange(self.starts[i], self.starts[i] + self.sizes[i] - run + 1)
                                      for i in np.nonzero(runs == run)[0]])
             bits = min(len(places).bit_length() + 3, 24)
@@ -152,11 +169,6 @@ class ItemIndex:
             count = np.bincount(slot, minlength=1 << bits)
             first = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
             self.tables.append((run, bits, count > 0, first, places[np.argsort(slot, kind="stable")]))
-        self.phrases = ahocorasick.Automaton()
-        for i in np.nonzero(runs == 0)[0]:
-            key = " " + items[i].decode("latin-1") + " "
-            self.phrases.add_word(key, (*self.phrases.get(key, ()), int(i)))
-        self.phrases.make_automaton()
 
     def shared_runs(self, text: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """Where runs that a text shares with items start in the text and in the items, and their least size."""
@@ -205,14 +217,10 @@ class ItemIndex:
             tried.add(place)
             # Edits shift either end of the item by ``most`` bytes, other runs of this place by a step.
             end, reach = int(ends[doc]), most + step
-            near = joined[max(end - len(texts[doc]), start - reach):min(end, start + len(item) + reach)]
-            edits = edit_distance(item, near, most)
-            if edits is not None:
+            begin, end = max(end - len(texts[doc]), start - reach), min(end, start + len(item) + reach)
+            edits = edit_distance(item, joined[begin:end], most)
+            if edits is not None and (len(item) >= PHRASE or whole_words(item, joined, begin, end, edits)):
                 best[doc][i] = min(edits, best[doc].get(i, edits))
-        if len(self.phrases):
-            for doc, text in enumerate(texts):
-                for _, items in self.phrases.iter(" " + text.decode("latin-1") + " "):
-                    best[doc].update(dict.fromkeys(items, 0))
         return [[Found(*x) for x in sorted(own.items())] for own in best]
 
 
