@@ -14,6 +14,11 @@ bytes occur twice or more.
    and never compares a known prefix again. Neighbours in the merged order show
    which stretches have occurred before.
 4. Each chunk removes the bytes that these stretches cover.
+
+All suffixes of an anchor meet in one task. For anchors in very many documents
+that would be too much for it: their stretches are sent out one by one instead,
+by a hash of all their bytes, so that only equal stretches meet. A chunk sends
+each of them once.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +37,7 @@ WORD = 40
 REACH = LENGTH - WORD + 1
 CHUNK = 16 << 20
 PART = 1 << 20
+OFTEN = 10_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD], np.uint64)
 
@@ -172,27 +179,64 @@ def _bytes(values: Sequence | np.ndarray, kind: type) -> bytes:
 
 
 RUN = ("shard int, chunk int, prefix binary, sizes binary, rest binary, left_sizes binary, left binary, "
-       "doc binary, text binary, anchor binary, marks binary")
-
-
-def sorted_runs(chunk: int, ids: list[int], texts: list[bytes], repeated: np.ndarray, shards: int) -> pa.Table:
+       "doc binary, text binary, anchor binary, marks binary, stretches binary")
+
+
+def hashed_rows(chunk: int, ids: list[int], stretches: dict[bytes, tuple[int, int]], shards: int) -> list[tuple]:
+    """A row of RUN for each shard, with the hashes of a chunk's stretches and their places."""
+    if not stretches:
+        return []
+    hashes = np.frombuffer(b"".join(stretches), np.uint64).reshape(-1, 2)
+    text, begin = np.array(list(stretches.values()), np.int32).T
+    doc = np.array(ids, np.int64)[text]
+    shard = (hashes[:, 0] % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    kinds, first = np.unique(shard[order], return_index=True)
+    return [(int(kind), chunk, *[b""] * 5, doc[own].tobytes(), text[own].tobytes(), begin[own].tobytes(), b"",
+             hashes[own].tobytes()) for kind, own in zip(kinds, np.split(order, first[1:]), strict=True)]
+
+
+def hashed_marks(rows: list[dict]) -> list[tuple[int, bytes]]:
+    """(chunk, marks) of the hashed stretches that have occurred earlier."""
+    hashes = np.frombuffer(b"".join(r["stretches"] for r in rows), np.uint64).reshape(-1, 2)
+    doc = np.frombuffer(b"".join(r["doc"] for r in rows), np.int64)
+    text, begin = (np.frombuffer(b"".join(r[name] for r in rows), np.int32) for name in ("text", "anchor"))
+    chunk = np.repeat([r["chunk"] for r in rows], [len(r["text"]) // 4 for r in rows])
+    order = np.lexsort([begin, text, chunk, doc, hashes[:, 1], hashes[:, 0]])
+    again = order[1:][(hashes[order[1:]] == hashes[order[:-1]]).all(axis=1)]
+    found = np.stack([text[again], begin[again], begin[again]], 1)
+    return [(int(c), found[chunk[again] == c].tobytes()) for c in np.unique(chunk[again])]
+
+
+def sorted_runs(chunk: int, ids: list[int], texts: list[bytes], repeated: np.ndarray, often: np.ndarray,
+                shards: int) -> pa.Table:
     """The front-coded suffixes of a chunk at its repeated anchors, one run for each shard.
 
+    Those of ``often`` repeated anchors are sent as hashed stretches.
+
     Of suffixes with equal surroundings only the earliest is sent; the others
     are marked at once, so that a passage with very many copies stays small.
     """
     first_seen: dict[tuple[bytes, bytes], tuple] = {}
+    stretches: dict[bytes, tuple[int, int]] = {}
     marks = []
+    many = set(often.tolist())
     for first, joined, found in anchors(texts):
         found = found[:, np.isin(found[5], repeated)]
         for text, start, at, low, high, value in found.T.tolist():
             around = joined[at:high + LENGTH], joined[low:at]
             if around in first_seen:
                 marks.append((first + text, low - start, high - start))
-            else:
-                first_seen[around] = value % shards, first + text, at - start
-    entries = sorted((shard, right, left, text, at) for (right, left), (shard, text, at) in first_seen.items())
-    rows = []
+                continue
+            first_seen[around] = value % shards, first + text, at - start, value in many
+            if value in many:
+                for begin in range(low, high + 1):
+                    place = first + text, begin - start
+                    if stretches.setdefault(xxhash.xxh3_128_digest(joined[begin:begin + LENGTH]), place) != place:
+                        marks.append((*place, begin - start))
+    entries = sorted((shard, right, left, text, at)
+                     for (right, left), (shard, text, at, hashed) in first_seen.items() if not hashed)
+    rows = hashed_rows(chunk, ids, stretches, shards)
     begin = 0
     while begin < len(entries):
         shard = entries[begin][0]
@@ -207,12 +251,12 @@ def sorted_runs(chunk: int, ids: list[int], texts: list[bytes], repeated: np.nda
             b"".join(r[n:] for r, n in zip(rights, prefix, strict=True)),
             _bytes([len(x[2]) for x in run], np.uint8), b"".join(x[2] for x in run),
             _bytes([ids[x[3]] for x in run], np.int64), _bytes([x[3] for x in run], np.int32),
-            _bytes([x[4] for x in run], np.int32), b""))
+            _bytes([x[4] for x in run], np.int32), b"", b""))
         begin = end
     if marks:
-        rows.append((chunk % shards, chunk, *[b""] * 8, _bytes(marks, np.int32)))
+        rows.append((chunk % shards, chunk, *[b""] * 8, _bytes(marks, np.int32), b""))
     names = [x.split()[0] for x in RUN.split(", ")]
-    kinds = [pa.int32(), pa.int32()] + [pa.binary()] * 9
+    kinds = [pa.int32(), pa.int32()] + [pa.binary()] * 10
     return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
 
@@ -232,6 +276,8 @@ def marks_of(shard: pa.Table) -> pa.Table:
     """Merge the runs of a shard; (chunk, marks) with the repeated stretches of each text."""
     rows = shard.to_pylist()
     marks = [(r["chunk"], r["marks"]) for r in rows if r["marks"]]
+    if hashed := [r for r in rows if r["stretches"]]:
+        marks += hashed_marks(hashed)
     runs = [r for r in rows if r["sizes"]]
     if runs:
         strings = [decoded_run(r) for r in runs]
@@ -277,13 +323,14 @@ def removed(texts: list[bytes], marks: np.ndarray) -> Iterator[tuple[bytes, int,
         yield np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every text without its repeated passages.
 
     ``doc_id`` is a whole number and gives the order of the corpus; rows with a
     NULL id come first, and rows with the same id in a fixed order of their own.
     A NULL text is empty. ``kept`` is binary: what is left of UTF-8 text may
-    start or end within a character.
+    start or end within a character. Anchors that occur ``often`` are spread over
+    the tasks; this doesn't change the result.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -317,21 +364,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         same = value[1:] == value[:-1]
         again = np.append(same, False) | np.insert(same, 0, False) if len(value) else np.empty(0, bool)
         chunk, value = chunk[again], value[again]
+        kinds, count = np.unique(value, return_counts=True)
+        many = np.isin(value, kinds[count >= often])
         told = np.unique(chunk)
-        return pa.table({"chunk": pa.array(told, pa.int32()),
-                         "hashes": pa.array([np.unique(value[chunk == c]).tobytes() for c in told], pa.binary())})
+        return pa.table({
+            "chunk": pa.array(told, pa.int32()),
+            "hashes": pa.array([np.unique(value[chunk == c]).tobytes() for c in told], pa.binary()),
+            "often": pa.array([np.unique(value[many & (chunk == c)]).tobytes() for c in told], pa.binary())})
 
     def in_order(chunk: pa.Table) -> pa.Table:
         return chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
     def sort(chunk: pa.Table, told: pa.Table) -> pa.Table:
         if not len(chunk):
-            return sorted_runs(0, [], [], np.empty(0, np.int64), shards)
+            return sorted_runs(0, [], [], np.empty(0, np.int64), np.empty(0, np.int64), shards)
         chunk = in_order(chunk)
         ids = [np.iinfo(np.int64).min if i is None else i for i in chunk["doc_id"].to_pylist()]
-        repeated = np.frombuffer(b"".join(told["hashes"].to_pylist()), np.int64)
+        repeated, many = (np.frombuffer(b"".join(told[x].to_pylist()), np.int64) for x in ("hashes", "often"))
         return sorted_runs(chunk["chunk"][0].as_py(), ids, [t.encode() for t in chunk["text"].to_pylist()],
-                           repeated, shards)
+                           repeated, many, shards)
 
     def cut(chunk: pa.Table, told: pa.Table) -> pa.Table:
         chunk = in_order(chunk)
@@ -344,7 +395,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             "n_spans": pa.array([x[2] for x in left], pa.int64()), "kept": pa.array([x[0] for x in left], pa.binary())})
 
     repeated = (rows.select("chunk", "text").mapInArrow(send, "shard int, chunks binary, hashes binary")
-                .groupBy("shard").applyInArrow(meet, "chunk int, hashes binary"))
+                .groupBy("shard").applyInArrow(meet, "chunk int, hashes binary, often binary"))
     chunks = rows.groupBy("chunk")
     runs = chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(sort, RUN)
     marks = runs.groupBy("shard").applyInArrow(marks_of, "chunk int, marks binary")

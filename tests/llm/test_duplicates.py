@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from revlens.llm.components import connected_components
-from revlens.llm.repeats import LENGTH, merged, without_repeats
+from revlens.llm.repeats import LENGTH, OFTEN, anchors, marks_of, merged, sorted_runs, without_repeats
 from revlens.llm.simhash import LEAF, one_of_each, simhash, stars
 
 
@@ -88,8 +88,8 @@ def brute_removed(texts):
     return left
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeats_match_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "often"), [(1, OFTEN), (2, OFTEN), (1, 2), (2, 9)])
+def test_repeats_match_brute_force(spark, seed, often):
     pick = random.Random(seed)
     words = ["alpha", "béta", "gamma", "δ", "epsilon", "of", "the", "x" * 30]
     passages = [" ".join(pick.choices(words, k=pick.randint(10, 60))) for _ in range(12)]
@@ -98,12 +98,25 @@ def test_repeats_match_brute_force(spark, seed):
         own = [" ".join(pick.choices(words, k=pick.randint(0, 40))) for _ in range(3)]
         texts.append(pick.choice(passages).join(own) + pick.choice(passages)[pick.randint(0, 9):])
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, kept string")
-    found = {r.doc_id: r for r in without_repeats(docs.repartition(5)).collect()}
+    found = {r.doc_id: r for r in without_repeats(docs.repartition(5), often).collect()}
     expected = brute_removed([(t or "").encode() for t in texts])
     assert [bytes(found[i].kept) for i in range(len(texts))] == expected
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found.values())
 
 
+def test_passage_in_very_many_texts_is_spread_over_shards():
+    pick = random.Random(8)
+    passage = bytes(pick.choices(b"abcdefgh ", k=300))
+    texts = [bytes(pick.choices(b"ijklmnop ", k=120)) + passage + bytes(pick.choices(b"qrstuvwx ", k=120)) for _ in range(400)]
+    values = np.concatenate([found[5] for _, _, found in anchors(texts)])
+    kinds, count = np.unique(values, return_counts=True)
+    sent = sorted_runs(0, list(range(400)), texts, kinds[count > 1], kinds[count > 99], 16)
+    places = np.bincount(sent["shard"].to_numpy(), [len(x) for x in sent["text"].to_pylist()])
+    assert len(places) == 16 and places.max() < 2 * places.mean()
+    marked = [np.frombuffer(x, np.int32).reshape(-1, 3) for x in marks_of(sent)["marks"].to_pylist()]
+    assert {t for x in marked for t in x[:, 0].tolist()} == set(range(1, 400))
+
+
 def test_repeats_without_rows_and_with_equal_ids(spark):
     docs = spark.createDataFrame([(None, "q" * 40 + "w" * 90), (1, "e" * 10), (1, "e" * 10)], "doc_id bigint, text string")
     assert without_repeats(docs.limit(0)).count() == 0
