@@ -267,20 +267,21 @@ def predict_per_group(spark: SparkSession, sided: DataFrame, make_regressor,
 
     Each fit is a distributed job; up to ``parallelism`` groups are fitted
     at once from a thread pool, as MLlib's own cross-validation does, so many
-    small groups do not leave the cluster idle.
+    small groups do not leave the cluster idle. Groups with fewer than two
+    training rows get the mean of those, or NULL without any, as prediction.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    def fit_one(g: str) -> DataFrame | None:
+    def fit_one(g: str) -> DataFrame:
         rows = sided.where(F.col(group) == F.lit(g))
         train = rows.where(F.col("side") == TRAIN)
         validation = rows.where(F.col("side") == VALIDATION)
         if train.limit(2).count() < 2:
-            return None
+            return validation.crossJoin(train.agg(F.avg(LABEL).alias("prediction")))
         return predict_purchases(train, validation, make_regressor())
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = [p for p in pool.map(fit_one, groups) if p is not None]
+        parts = list(pool.map(fit_one, groups))
     if not parts:
         return None
     out = parts[0]

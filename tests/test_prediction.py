@@ -101,3 +101,10 @@ def test_folded_brands_share_their_mean(spark):
     got = {r.brand_form: r for r in plans.brand_normalised_model(joined).collect()}
     assert {k: (r.rows, r.brands) for k, r in got.items()} == {"as_written": (40, 22), "folded": (40, 21)}
     assert all(0.9 < r.r2 <= 1 and r.validation_r2 is not None for r in got.values())
+
+
+def test_groups_with_few_training_rows_keep_their_validation_rows(spark):
+    rows = [("one", pred.TRAIN, 4.0), ("one", pred.VALIDATION, 9.0), ("none", pred.VALIDATION, 5.0)]
+    sided = spark.createDataFrame(rows, f"category string, side string, {pred.LABEL} double")
+    scored = pred.predict_per_group(spark, sided, pred.fit_random_forest, ["one", "none"])
+    assert {r.category: r.prediction for r in scored.collect()} == {"one": 4.0, "none": None}
