@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import filters, ratings, topk
+from revlens.operators.adjusted_rating import adjusted_ratings
 from revlens.session import materialize, work_path
 from revlens.sources import results, tables
 
@@ -271,3 +272,8 @@ def title_product_overlap_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_weight_sensitivity_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ratings and ranks with images and votes weighing 1 or 0."""
     return rating_weight_sensitivity(tables.load(spark, data_dir, "reviews"))
+
+
+def customer_adjusted_rating_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ratings freed of their customers' general mildness."""
+    return adjusted_ratings(tables.load(spark, data_dir, "reviews"))

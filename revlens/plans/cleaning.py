@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import columns as C
 from revlens.operators import filters
+from revlens.operators.dense_core import dense_core
 from revlens.sources import tables
 
 REVIEW_ROW = ["reviewID", "category", "asin", "overall", "reviewText"]
@@ -92,3 +93,8 @@ def numeric_nulls_filled_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_projection_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews cut to the columns of a rating job."""
     return rating_columns(tables.load(spark, data_dir, "reviews"))
+
+
+def dense_review_core_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of customers and products that keep at least five of each other."""
+    return dense_core(tables.load(spark, data_dir, "reviews"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens import schemas
 from revlens.session import work_path
-from revlens.sources import raw_lines, tables
+from revlens.sources import file_load, raw_lines, tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,8 @@ def quarantine_bad_lines_at(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "ingest")
     raw_lines.run_ingest(spark, _lines(spark, data_dir), out)
     return spark.read.schema(schemas.QUARANTINE).parquet(raw_lines.latest_ingest(spark, out)["quarantine"])
+
+
+def source_file_load_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the folder's source files into new tables and account for their lines."""
+    return file_load.load_files(spark, _lines(spark, data_dir), work_path(spark, "loaded"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens import schemas
 from revlens.operators import filters, ratings
 from revlens.operators import preferences as prefs
+from revlens.operators.also_bought import also_bought, purchases
 from revlens.operators.recommendations import best_unseen
 from revlens.session import work_path
 from revlens.sources import results, tables
@@ -104,3 +105,8 @@ def category_share_first_customers_at(spark: SparkSession, data_dir: str,
 def customer_recommendations_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten popular products that are new to each customer, from their preferred category."""
     return customer_recommendations(*_inputs(spark, data_dir))
+
+
+def also_bought_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the ten products most often bought by the same customers."""
+    return also_bought(purchases(tables.load(spark, data_dir, "reviews")))

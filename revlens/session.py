@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. ANSI mode stays as Spark ships it; the
 # expressions use try_cast / try_divide where bad input must become NULL.
@@ -76,3 +76,13 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` once below the shared work folder and go on from its Parquet files.
+
+    Unlike a checkpoint, readers take only the columns they need.
+    """
+    path = work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

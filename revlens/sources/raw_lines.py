@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from revlens import schemas
 from revlens.functions import columns as C
+from revlens.session import saved
 from revlens.sources import runs
 
 REVIEW_PREFIX = "reviews/"
@@ -137,10 +138,7 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Product rows from raw lines of ``meta/<category>/...`` files."""
     meta = lines.where(F.col("source_file").startswith(META_PREFIX))
     decoded = _decoded(meta, ["asin", "title", "price", "brand"]).where("_object")
-    j = F.col("_j")
-    return decoded.select("line_id", category_of().alias("category"),
-                          j["asin"].alias("asin"), j["title"].alias("title"),
-                          j["price"].alias("price"), j["brand"].alias("brand"))
+    return decoded.select("line_id", category_of().alias("category"), *_product_fields(F.col("_j")))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -150,17 +148,40 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     object after dropping a byte-order mark), 'missing_asin', and for review
     lines 'bad_rating' (overall missing, unreadable or outside 1 to 5).
     """
-    decoded = _decoded(lines, ["asin", "overall"])
+    return (_decoded(lines, ["asin", "overall"]).withColumn("reason", _reason())
+            .where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "line"))
+
+
+def _reason() -> Column:
+    """Why a decoded line is no usable row; NULL if it is one."""
     body = _trim_space(_strip_bom(F.col("line")))
     asin = F.col("_j")["asin"]
     rating = _number(F.col("_j")["overall"])
     is_review = F.col("source_file").startswith(REVIEW_PREFIX)
-    reason = (F.when(body == "", F.lit("empty"))
-              .when(~F.col("_object"), F.lit("not_json"))
-              .when(asin.isNull() | (F.trim(asin) == ""), F.lit("missing_asin"))
-              .when(is_review & (rating.isNull() | (rating < 1) | (rating > 5)), F.lit("bad_rating")))
-    return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("line_id", "source_file", "reason", "line"))
+    return (F.when(body == "", F.lit("empty"))
+            .when(~F.col("_object"), F.lit("not_json"))
+            .when(asin.isNull() | (F.trim(asin) == ""), F.lit("missing_asin"))
+            .when(is_review & (rating.isNull() | (rating < 1) | (rating > 5)), F.lit("bad_rating")))
+
+
+def _product_fields(j: Column) -> list[Column]:
+    return [j[name].alias(name) for name in ("asin", "title", "price", "brand")]
+
+
+def decoded_lines(lines: DataFrame) -> DataFrame:
+    """Every line decoded once: (line_id, source_file, category, digest, reason, line, review, product).
+
+    ``review`` and ``product`` hold the fields of a JSON object in a file of that
+    kind. ``reason`` is that of ``quarantine_bad_lines``; ``line`` is kept where it
+    is set. ``digest`` tells different lines apart.
+    """
+    j = F.col("_j")
+    path, is_object = F.col("source_file"), F.col("_object")
+    return _decoded(lines, [*_review_field_names(), "title", "price", "brand"]).withColumn("reason", _reason()).select(
+        "line_id", "source_file", category_of().alias("category"), F.unhex(F.sha2("line", 256)).alias("digest"),
+        "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        F.when(is_object & path.startswith(REVIEW_PREFIX), F.struct(*_review_fields(j))).alias("review"),
+        F.when(is_object & path.startswith(META_PREFIX), F.struct(*_product_fields(j))).alias("product"))
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, output_path: str) -> dict[str, str]:
@@ -169,13 +190,16 @@ def run_ingest(spark: SparkSession, lines: DataFrame, output_path: str) -> dict[
     The folders are ``reviews``, ``products`` and ``quarantine`` inside a new
     run folder below ``output_path`` (see ``sources.runs``); the quarantine
     is marked finished last, so a finished quarantine means a finished run.
-    Returns the three folder paths.
+    Each line is decoded once. Returns the three folder paths.
     """
+    decoded = saved(decoded_lines(lines), "decoded-lines")
     run = runs.fresh_run(output_path)
     paths = {name: f"{run}/{name}" for name in ("reviews", "products", "quarantine")}
-    parse_review_lines(lines).write.partitionBy("category").parquet(paths["reviews"])
-    parse_product_lines(lines).write.partitionBy("category").parquet(paths["products"])
-    quarantine_bad_lines(lines).write.parquet(paths["quarantine"])
+    for kind, name in (("review", "reviews"), ("product", "products")):
+        (decoded.where(F.col(kind).isNotNull()).select("line_id", "category", f"{kind}.*")
+         .write.partitionBy("category").parquet(paths[name]))
+    (decoded.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "line")
+     .write.parquet(paths["quarantine"]))
     return paths
 
 

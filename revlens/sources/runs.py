@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, folder: str):
     return jvm, root, root.getFileSystem(conf)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``."""
+    _, root, fs = _fs(spark, path)
+    return fs.exists(root)
+
+
 def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Names of the ``prefix...`` sub-folders of ``folder`` that hold a finished write."""
     jvm, root, fs = _fs(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators.latest import latest_versions
-from revlens.sources import canonical, current_table, raw_lines, results, tables
+from revlens.sources import canonical, current_table, file_load, raw_lines, results, tables
 
 
 def test_csv_round_trip_keeps_awkward_titles(spark, scratch):
@@ -191,3 +191,29 @@ def test_json_reviews_keep_values_written_as_text(spark, scratch):
     assert (a["overall"], a["image"], a["unixReviewTime"], a["category"]) == (4.0, ["u", "v"], 1300000000, "office")
     assert a["style"]["color"] == "red" and a["crawled_at"] is not None
     assert (b["overall"], b["image"], b["vote"], b["verified"]) == (3.0, ["w"], "12", False)
+
+
+def test_files_are_loaded_once(spark, scratch):
+    # Raw lines made up for the test, some of them broken.
+    good, other = '{"asin": "A", "overall": 4.0, "vote": "2"}', '{"asin": "B", "overall": "5", "reviewerID": "U"}'
+    lines = [("reviews/office/1", good), ("reviews/office/1", good), ("reviews/office/1", ""), ("reviews/office/1", ""),
+             ("reviews/movies/2", good), ("reviews/movies/2", '{"asin": "A"'), ("meta/office/3", '{"asin": "A", "title": "T"}'),
+             ("meta/movies/4", "<html>"), ("logs/office/5", good)]
+    schema = "line_id bigint, source_file string, line string"
+
+    def load(rows):
+        report = file_load.load_files(spark, spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema), scratch)
+        reviews, products = (file_load.loaded(spark, scratch, t).collect() for t in ("reviews", "products"))
+        bad = spark.read.parquet(f"{scratch}/quarantine").collect()
+        return ({tuple(r) for r in report.collect()}, sorted((r.category, r.asin, r.line_id) for r in reviews),
+                [(r.category, r.title) for r in products], sorted((r.source_file, r.reason, r.copies) for r in bad))
+
+    first = load(lines)
+    assert first == (
+        {("reviews/office/1", "office", 4, 1, 1, 2), ("reviews/movies/2", "movies", 2, 1, 0, 1),
+         ("meta/office/3", "office", 1, 1, 0, 0), ("meta/movies/4", "movies", 1, 0, 0, 1)},
+        [("movies", "A", 4), ("office", "A", 0)], [("office", "T")],
+        [("meta/movies/4", "not_json", 1), ("reviews/movies/2", "not_json", 1), ("reviews/office/1", "empty", 2)])
+    assert load(lines) == first
+    grown = load([*lines, ("reviews/office/1", other)])
+    assert grown[1] == [("movies", "A", 4), ("office", "A", 0), ("office", "B", 9)] and grown[2:] == first[2:]
