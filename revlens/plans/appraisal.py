@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from revlens import schemas
 from revlens.operators import filters, ratings, topk
 from revlens.operators.adjusted_rating import adjusted_ratings
+from revlens.operators.rating_history import rating_history
 from revlens.session import materialize, work_path
 from revlens.sources import results, tables
 
@@ -277,3 +278,8 @@ def rating_weight_sensitivity_at(spark: SparkSession, data_dir: str) -> DataFram
 def customer_adjusted_rating_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ratings freed of their customers' general mildness."""
     return adjusted_ratings(tables.load(spark, data_dir, "reviews"))
+
+
+def product_rating_history_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's rating and purchases as they stood at the end of each month."""
+    return rating_history(tables.load(spark, data_dir, "reviews"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens import schemas
 from revlens.operators import prediction as pred
 from revlens.operators import preferences as prefs
+from revlens.operators.forecast import next_year_purchases
 from revlens.session import materialize, work_path
 from revlens.sources import results, tables
 
@@ -229,3 +230,8 @@ def purchase_model_comparison_at(spark: SparkSession, data_dir: str) -> DataFram
 def brand_normalised_purchase_model_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """What brands written in several ways cost the purchase model."""
     return brand_normalised_model(product_feature_join_at(spark, data_dir))
+
+
+def next_year_purchase_forecast_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast purchases of the coming year, and last year's forecast beside what was bought."""
+    return next_year_purchases(tables.load(spark, data_dir, "reviews"))

@@ -16,6 +16,7 @@ from revlens.operators import filters, ratings
 from revlens.operators import preferences as prefs
 from revlens.operators.also_bought import also_bought, purchases
 from revlens.operators.recommendations import best_unseen
+from revlens.operators.similar_customers import similar_customer_recommendations
 from revlens.session import work_path
 from revlens.sources import results, tables
 
@@ -110,3 +111,8 @@ def customer_recommendations_at(spark: SparkSession, data_dir: str) -> DataFrame
 def also_bought_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the ten products most often bought by the same customers."""
     return also_bought(purchases(tables.load(spark, data_dir, "reviews")))
+
+
+def similar_customer_recommendations_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer, learned from customers of similar taste."""
+    return similar_customer_recommendations(tables.load(spark, data_dir, "reviews"))

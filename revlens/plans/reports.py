@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from revlens.operators import keyphrases as kp
 from revlens.operators import quality, sketches
 from revlens.operators.latest import latest_versions
+from revlens.operators.linked_reviewers import linked_reviewers
+from revlens.operators.same_titles import same_product_titles
 from revlens.plans import appraisal
 from revlens.session import work_path
 from revlens.sources import canonical, current_table, tables
@@ -114,3 +116,13 @@ def result_csv_round_trip_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return appraisal.run_engagement_appraisal(
         spark, tables.table_path(data_dir, "reviews"), tables.table_path(data_dir, "products"),
         work_path(spark, "appraisal_lists"))
+
+
+def same_product_listings_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different titles of a category that share four fifths of their words or more."""
+    return same_product_titles(tables.load(spark, data_dir, "products"))
+
+
+def linked_reviewers_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that reviewed three or more products within 30 days of each other."""
+    return linked_reviewers(tables.load(spark, data_dir, "reviews"))
