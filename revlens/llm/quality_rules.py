@@ -24,7 +24,7 @@ from revlens.llm.storage import saved
 BLANKS = " \t\n\x0b\f\r"
 WINDOW = 8
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-              "n_lines", "n_capitals", "n_distinct_words", "n_marks"]
+              "n_lines", "n_capitals", "n_distinct_words", "n_marks", "n_letters"]
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols <= 0.02 * n_words"),
+    Rule("letters", "n_letters < 0.9 * word_chars", "n_letters > 0.92 * word_chars"),
     Rule("capitals", "n_capitals > 0.4 * word_chars", "n_capitals < 0.15 * word_chars"),
     Rule("marks", "n_marks > 0.3 * n_words", "n_marks < 0.05 * n_words"),
     Rule("repetition", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.2 * n_words"),
@@ -71,7 +72,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     counts as an empty one, with zero everywhere. ``n_repeat_words`` counts the
     words inside 8-word windows that occur twice or more in the same text, the
     first occurrence included; ``n_dup_lines`` the lines with a word that equal
-    an earlier line.
+    an earlier line; ``n_letters`` letters and digits of any script.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in STATISTICS]
     body = F.coalesce(F.col(text), F.lit(""))
@@ -82,9 +83,10 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     # One pass over the text leaves the few characters that are counted.
     first = docs.select(
         *kept, words.alias("_words"), lines.alias("_lines"),
-        F.regexp_replace(body, r"[^A-Z#*$%&|<>!?]+", "").alias("_signs"))
+        F.regexp_replace(body, r"[^A-Z#*$%&|<>!?]+", "").alias("_signs"),
+        F.length(F.regexp_replace(body, r"[^\p{L}\p{N}]+", "")).cast("long").alias("n_letters"))
     second = first.select(
-        *kept, _count("_signs", "#*$%&|<>").alias("n_symbols"),
+        *kept, "n_letters", _count("_signs", "#*$%&|<>").alias("n_symbols"),
         _count("_signs", "A-Z").alias("n_capitals"), _count("_signs", "!?").alias("n_marks"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
@@ -126,41 +128,36 @@ def votes(rules: Sequence[Rule] = RULES) -> Column:
         for r in rules])
 
 
-def fit_votes(patterns: Mapping[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
+def fit_votes(patterns: Mapping[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
     """Probability that a text is good for each pattern of votes, by EM over their counts.
 
-    Junk comes in kinds: what upsets one rule often pleases the others. So a
-    text is good or of one of as many kinds of junk as there are rules, and
-    each of these classes has its own rate of votes for and against by every
-    rule. The fit starts by laying each objection to its rule's kind of junk,
-    then alternates between rates and posteriors. Abstentions count for nothing.
-    Rules are expected to vote for good texts: this weighs as much as the corpus,
-    or a kind of junk that upsets one rule only could pass for good.
+    Texts are good or bad, and on each side every rule has its own rate of
+    votes for and against. The fit starts by taking texts with two objections or
+    more for bad, then alternates between rates and posteriors. A rule earns
+    its weight by agreeing with others: one that objects at random does so on
+    both sides alike, and its lone objection decides nothing. Abstentions count
+    for nothing.
     """
     if not patterns:
         return {}
-    n_rules, total = len(next(iter(patterns))), sum(patterns.values())
-    shares = {}
-    for p in patterns:
-        against = [i for i, v in enumerate(p) if v == -1]
-        shares[p] = [0.1 if against else 1.0] + [0.9 / len(against) if i in against else 0.0
-                                                 for i in range(n_rules)]
+    n_rules = len(next(iter(patterns)))
+    good = {p: 0.1 if p.count(-1) > 1 else 0.9 for p in patterns}
     for _ in range(rounds):
-        mass = [1.0] * (n_rules + 1)
-        cast = [[{-1: 1.0, 1: float(total) if k == 0 else 1.0} for _ in range(n_rules)] for k in range(n_rules + 1)]
+        mass = [1.0, 1.0]
+        cast = [[{-1: 1.0, 1: 1.0} for _ in range(n_rules)] for _ in mass]
         for p, n in patterns.items():
-            for k, share in enumerate(shares[p]):
-                mass[k] += share * n
+            for side, share in enumerate((good[p], 1 - good[p])):
+                mass[side] += share * n
                 for i, v in enumerate(p):
                     if v:
-                        cast[k][i][v] += share * n
+                        cast[side][i][v] += share * n
         for p in patterns:
-            logs = [math.log(mass[k]) + sum(
-                math.log(cast[k][i][v] / (cast[k][i][1] + cast[k][i][-1])) for i, v in enumerate(p) if v)
-                for k in range(n_rules + 1)]
+            logs = [math.log(mass[side]) + sum(
+                math.log(rates[i][v] / (rates[i][1] + rates[i][-1])) for i, v in enumerate(p) if v)
+                for side, rates in enumerate(cast)]
             odds = [math.exp(x - max(logs)) for x in logs]
-            shares[p] = [x / sum(odds) for x in odds]
-    return {p: share[0] for p, share in shares.items()}
+            good[p] = odds[0] / sum(odds)
+    return good
 
 
 def judged(stats: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.storage import saved
+from revlens.sources.runs import exists
 
 
 @dataclass(frozen=True)
@@ -95,11 +96,21 @@ def scanned(docs: DataFrame, ledger: DataFrame | None = None,
     return placed.select("blob", F.inline(rows)).filter("new").drop("new")
 
 
-def with_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``docs`` with ``findings``: the spans of its text by start, then in the rules' order.
+def scanned_into(docs: DataFrame, path: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+    """Scan what the ledger at ``path`` lacks, add it there, and return the whole ledger.
 
-    Every row that holds a blob gets the blob's findings; without any, an empty list.
+    A path without a ledger starts one. Scanning the same texts again adds
+    nothing; a new version of a rule scans them with that rule only. A run that
+    failed halfway is finished by the next one.
     """
+    spark = docs.sparkSession
+    known = spark.read.parquet(path) if exists(spark, path) else None
+    scanned(docs, known, rules).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _joined_back(docs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """Every row of ``docs`` as ``doc``, with the ``findings`` of its text."""
     order = F.array_position(F.lit([r.kind for r in rules]), F.col("kind")).cast("int")
     found = (ledger.filter(F.size("spans") > 0)
              .filter(F.concat_ws(":", "kind", "version").isin([f"{r.kind}:{r.version}" for r in rules]))
@@ -107,23 +118,32 @@ def with_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule
              .groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind")))
                                   .alias("found")))
     rows = docs.select(F.struct("*").alias("doc"), blob().alias("blob")).join(found, "blob", "left")
-    return rows.select("doc.*", F.coalesce(F.transform("found", lambda x: F.struct(
+    return rows.select("doc", F.coalesce(F.transform("found", lambda x: F.struct(
         x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))),
         F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("findings"))
 
 
+def with_findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+    """``docs`` with ``findings``: the spans of its text by start, then in the rules' order.
+
+    Every row that holds a blob gets the blob's findings; without any, an empty
+    list. A column of this name is replaced.
+    """
+    return _joined_back(docs.drop("findings"), ledger, rules).select("doc.*", "findings")
+
+
 def redacted(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with each found secret in ``text`` replaced by ``mark``; overlapping spans count as one."""
-    ledger = saved(scanned(docs), "secrets")
-    text = F.aggregate(
+    rows = _joined_back(docs, saved(scanned(docs), "secrets"), RULES).select("doc", "doc.text", "findings")
+    clean = F.aggregate(
         "findings", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda a, x: F.when(x["end"] <= a["at"], a).otherwise(F.struct(
             F.when(x["start"] < a["at"], a["done"]).otherwise(F.concat(
                 a["done"], F.substring("text", a["at"] + 1, x["start"] - a["at"]), F.lit(mark))).alias("done"),
             x["end"].alias("at"))),
         lambda a: F.concat(a["done"], F.substring("text", a["at"] + 1, F.length("text"))))
-    return with_findings(docs, ledger).withColumn(
-        "text", F.when(F.size("findings") == 0, F.col("text")).otherwise(text)).select(docs.columns)
+    text = F.when(F.size("findings") == 0, F.col("text")).otherwise(clean)
+    return rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
