@@ -21,16 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.storage import saved
+
 RECALL = 0.995
-SIDE = 32
-DRIFT = 6
+LONGEST = 16
+# How far to read on each side of a run, and how far item and text may drift apart by then.
+REACHES = ((32, 6), (128, 16))
 PAIRS = 1 << 15
 PHRASE = 20
 BLOCK = 20_000
 PART = 1 << 20
 # Bytes that UTF-8 never has. Gaps of items and documents differ, so that no run goes on into them.
 _ITEM_GAP, _TEXT_GAP = b"\xfe", b"\xff"
-_MARGIN = SIDE + DRIFT + 8
+_MARGIN = sum(REACHES[-1]) + 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,11 +44,11 @@ def plain(text: str) -> bytes:
 
 @lru_cache(maxsize=1 << 16)
 def run_size(size: int, most: int) -> int:
-    """The longest run, up to 8 bytes, that ``most`` edits at random places leave whole with the chance RECALL."""
+    """The longest run, up to LONGEST bytes, that ``most`` edits at random places leave whole with the chance RECALL."""
     if size > 500:
         # Longer items only have better chances.
         return run_size(500, -(-500 * most // size))
-    for run in range(min(size, 8), 1, -1):
+    for run in range(min(size, LONGEST), 1, -1):
         # Ways to place the edits so that all stretches between them are shorter than the run.
         missed = sum((-1) ** j * comb(most + 1, j) * comb(size - j * run, most)
                      for j in range(min(most + 1, (size - most) // run) + 1))
@@ -63,29 +66,37 @@ def eights(text: bytes) -> np.ndarray:
     return found[:len(text) - 7]
 
 
-def slots(keys: np.ndarray, run: int, bits: int) -> np.ndarray:
-    """Where the first ``run`` of 8 bytes belong in a table of 2 ** ``bits``."""
-    return ((keys << np.uint64(64 - 8 * run)) * _MIX >> np.uint64(64 - bits)).astype(np.int32)
+def run_ends(keys: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last 8 bytes of the run from every place; for a shorter run all its bytes, twice."""
+    if run < 8:
+        short = keys << np.uint64(64 - 8 * run)
+        return short, short
+    return keys[:len(keys) - run + 8], keys[run - 8:]
+
 
+def slots(first: np.ndarray, last: np.ndarray, bits: int) -> np.ndarray:
+    """Where runs with these ends belong in a table of 2 ** ``bits``."""
+    return ((first * _MIX ^ last) * _MIX >> np.uint64(64 - bits)).astype(np.int32)
 
-def edits_beside(items: np.ndarray, at: np.ndarray, text: np.ndarray, place: np.ndarray, way: int) -> np.ndarray:
-    """Edits between SIDE bytes of text and the item, from a common place on; none after the item's end.
 
-    ``way`` is 1 to read on and -1 to read back. Item and text may drift apart by DRIFT bytes.
+def edits_beside(items: np.ndarray, at: np.ndarray, text: np.ndarray, place: np.ndarray, way: int,
+                 side: int, drift: int) -> np.ndarray:
+    """Edits between ``side`` bytes of text and the item, from a common place on; none after the item's end.
+
+    ``way`` is 1 to read on and -1 to read back. Item and text may drift apart by ``drift`` bytes.
     """
-    width = 2 * DRIFT + 1
-    item = items[at + way * np.arange(-DRIFT, SIDE + DRIFT)[:, None]]
+    width = 2 * drift + 1
+    item = items[at + way * np.arange(-drift, side + drift)[:, None]]
     after = item == _ITEM_GAP[0]
-    shift = np.arange(width, dtype=np.int8)[:, None]
-    cost = np.repeat(np.where(shift < DRIFT, 99, shift - DRIFT).astype(np.int8), len(at), 1)
-    for step in range(SIDE):
+    shift = np.arange(width, dtype=np.int16)[:, None]
+    cost = np.repeat(np.where(shift < drift, 2 * side, shift - drift).astype(np.int16), len(at), 1)
+    for step in range(side):
         differ = item[step:step + width] != text[place + way * step]
         differ &= ~after[step:step + width]
         new = cost + differ
-        np.minimum(new[:-1], cost[1:] + np.int8(1), out=new[:-1])
+        np.minimum(new[:-1], cost[1:] + np.int16(1), out=new[:-1])
         new -= shift
-        for i in range(1, width):
-            np.minimum(new[i], new[i - 1], out=new[i])
+        np.minimum.accumulate(new, axis=0, out=new)
         cost = new + shift
     return cost.min(axis=0)
 
@@ -119,6 +130,7 @@ def edit_distance(item: bytes, text: bytes, most: int) -> int | None:
             up, down = less | (full & ~(zero | more)), more & zero
     return best if best <= most else None
 
+
 def inside_word(text: bytes, at: int) -> bool:
     """Whether a place parts two letters or digits, in scripts with blanks between words.
 
@@ -157,15 +169,18 @@ class ItemIndex:
         self.starts = np.cumsum(self.sizes + _MARGIN) - self.sizes
         self.most = ((1 - least) * self.sizes + 1e-9).astype(np.int64)
         # Edits among so many bytes next to a run: three standard deviations over the mean of a copy at the limit.
-        beside = np.arange(2 * SIDE + 1)
+        beside = np.arange(2 * REACHES[-1][0] + 1)
         self.usual = (1 - least) * beside + 3 * np.sqrt((1 - least) * least * beside)
         runs = np.array([run_size(*x) for x in zip(self.sizes.tolist(), self.most.tolist(), strict=True)])
+        # Sizes go in steps of two: every text is looked up once for each.
+        runs -= np.where(runs > 8, runs % 2, 0)
         self.tables = []
         for run in np.unique(runs).tolist():
             places = np.concatenate([np.arange(self.starts[i], self.starts[i] + self.sizes[i] - run + 1)
                                      for i in np.nonzero(runs == run)[0]])
             bits = min(len(places).bit_length() + 3, 24)
-            slot = slots(self.keys[places], run, bits)
+            first, last = run_ends(self.keys, run)
+            slot = slots(first[places], last[places], bits)
             count = np.bincount(slot, minlength=1 << bits)
             first = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
             self.tables.append((run, bits, count > 0, first, places[np.argsort(slot, kind="stable")]))
@@ -173,7 +188,8 @@ class ItemIndex:
     def shared_runs(self, text: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """Where runs that a text shares with items start in the text and in the items, and their least size."""
         for run, bits, used, first, places in self.tables:
-            slot = slots(keys, run, bits)
+            (begins, ends), (known_begins, known_ends) = run_ends(keys, run), run_ends(self.keys, run)
+            slot = slots(begins, ends, bits)
             hit = np.nonzero(used[slot])[0]
             slot = slot[hit]
             count = first[slot + 1] - first[slot]
@@ -182,24 +198,33 @@ class ItemIndex:
             for part, begin, n in zip(*(np.split(x, cuts) for x in (hit, first[slot], count)), strict=True):
                 place = np.repeat(part, n)
                 at = places[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(len(place))]
-                same = (keys[place] ^ self.keys[at]) << np.uint64(64 - 8 * run) == 0
+                same = (begins[place] == known_begins[at]) & (ends[place] == known_ends[at])
                 # A run that starts further left has been met there.
                 same &= text[place - 1] != self.joined[at - 1]
                 yield place[same], at[same], run
 
+    def near(self, text: np.ndarray, place: np.ndarray, at: np.ndarray, run: np.ndarray,
+             side: int, drift: int) -> np.ndarray:
+        """Which shared runs have no more edits on both sides than an edited copy."""
+        item = np.searchsorted(self.starts, at, "right") - 1
+        beside = np.minimum(side, self.sizes[item] + self.starts[item] - at - run)
+        edits = edits_beside(self.joined, at + run, text, place + run, 1, side, drift)
+        left = np.nonzero(edits <= np.minimum(self.most[item], self.usual[beside]))[0]
+        place, at, item = place[left], at[left], item[left]
+        edits = edits[left] + edits_beside(self.joined, at - 1, text, place - 1, -1, side, drift)
+        beside = beside[left] + np.minimum(side, at - self.starts[item])
+        return left[edits <= np.minimum(self.most[item], self.usual[beside])]
+
     def candidates(self, text: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(place in the text, item, place in the item) of shared runs with few edits on both sides."""
+        """(place in the text, item, place in the item) of shared runs with few edits around them."""
+        found = [np.empty((3, 0), np.int64)]
         for place, at, run in self.shared_runs(text, keys):
-            item = np.searchsorted(self.starts, at, "right") - 1
-            offset = at - self.starts[item]
-            beside = np.minimum(SIDE, self.sizes[item] - offset - run)
-            edits = edits_beside(self.joined, at + run, text, place + run, 1)
-            near = np.nonzero(edits <= np.minimum(self.most[item], self.usual[beside]))[0]
-            place, at, item, offset = place[near], at[near], item[near], offset[near]
-            edits = edits[near] + edits_beside(self.joined, at - 1, text, place - 1, -1)
-            beside = beside[near] + np.minimum(SIDE, offset)
-            near = edits <= np.minimum(self.most[item], self.usual[beside])
-            yield from zip(place[near].tolist(), item[near].tolist(), offset[near].tolist(), strict=True)
+            runs = np.stack([place, at, np.full(len(at), run)])
+            found.append(runs[:, self.near(text, *runs, *REACHES[0])])
+        runs = np.concatenate(found, 1)
+        place, at, _ = runs[:, self.near(text, *runs, *REACHES[1])]
+        item = np.searchsorted(self.starts, at, "right") - 1
+        yield from zip(place.tolist(), item.tolist(), (at - self.starts[item]).tolist(), strict=True)
 
     def search(self, texts: list[bytes]) -> list[list[Found]]:
         """The items found in each text, each once, at its smallest distance."""
@@ -265,7 +290,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFram
     Similarity is 1 less the edits per byte of the item; ``least`` is the
     smallest that counts. Case and the kind of white space don't matter. Items
     without text are in no document. Each block of items takes a pass over the
-    documents.
+    documents, saved before the next block is read.
     """
     spark = docs.sparkSession
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
@@ -278,15 +303,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFram
                                       f"item int, item_id {item_kind}, size int")
         found = docs.select("doc_id", found_items("text", items, least).alias("found")).select(
             "doc_id", F.inline("found"))
-        result = result.union(found.join(F.broadcast(known), "item").select(
-            "doc_id", "item_id", "distance", 1 - F.col("distance") / F.col("size")))
+        result = result.union(saved(found.join(F.broadcast(known), "item").select(
+            "doc_id", "item_id", "distance", (1 - F.col("distance") / F.col("size")).alias("similarity")), "leaks"))
     return result
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    for block in item_blocks(benchmark):
-        docs = docs.filter(F.size(found_items("text", tuple(text for _, text in block), least)) == 0)
+    """The rows of ``docs`` that hold no benchmark item.
+
+    Each block of items takes a pass; what one leaves is saved before the next.
+    """
+    for i, block in enumerate(item_blocks(benchmark)):
+        left = saved(docs, "without-leaks") if i else docs
+        docs = left.filter(F.size(found_items("text", tuple(text for _, text in block), least)) == 0)
     return docs
 
 
