@@ -174,6 +174,13 @@ def repeated_stretches(prefix: np.ndarray, before: np.ndarray, low: np.ndarray,
     return order[anchor[::2]], edge[::2], edge[1::2] - 1
 
 
+def by_chunk(chunk: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each chunk, in the order they came in."""
+    order = np.argsort(chunk, kind="stable")
+    kinds, first = np.unique(chunk[order], return_index=True)
+    yield from zip(kinds.tolist(), np.split(rows[order], first[1:]), strict=False)
+
+
 def _bytes(values: Sequence | np.ndarray, kind: type) -> bytes:
     return np.asarray(values, kind).tobytes()
 
@@ -205,7 +212,7 @@ def hashed_marks(rows: list[dict]) -> list[tuple[int, bytes]]:
     order = np.lexsort([begin, text, chunk, doc, hashes[:, 1], hashes[:, 0]])
     again = order[1:][(hashes[order[1:]] == hashes[order[:-1]]).all(axis=1)]
     found = np.stack([text[again], begin[again], begin[again]], 1)
-    return [(int(c), found[chunk[again] == c].tobytes()) for c in np.unique(chunk[again])]
+    return [(c, own.tobytes()) for c, own in by_chunk(chunk[again], found)]
 
 
 def sorted_runs(chunk: int, ids: list[int], texts: list[bytes], repeated: np.ndarray, often: np.ndarray,
@@ -300,8 +307,7 @@ def marks_of(shard: pa.Table) -> pa.Table:
         order = np.lexsort([anchor, text, chunk, column("doc", np.int64)])
         which, near, far = repeated_stretches(place[:, 2], before, low, high, order)
         found = np.stack([text[which], anchor[which] - far, anchor[which] - near], 1).astype(np.int32)
-        owner = chunk[which]
-        marks += [(int(c), found[owner == c].tobytes()) for c in np.unique(owner)]
+        marks += [(c, own.tobytes()) for c, own in by_chunk(chunk[which], found)]
     return pa.table({"chunk": pa.array([m[0] for m in marks], pa.int32()),
                      "marks": pa.array([m[1] for m in marks], pa.binary())})
 
@@ -365,12 +371,15 @@ def without_repeats(docs: DataFrame, often: int = OFTEN) -> DataFrame:
         again = np.append(same, False) | np.insert(same, 0, False) if len(value) else np.empty(0, bool)
         chunk, value = chunk[again], value[again]
         kinds, count = np.unique(value, return_counts=True)
-        many = np.isin(value, kinds[count >= often])
-        told = np.unique(chunk)
+        order = np.lexsort([value, chunk])
+        chunk, value = chunk[order], value[order]
+        new = np.insert((chunk[1:] != chunk[:-1]) | (value[1:] != value[:-1]), 0, True)[:len(value)]
+        chunk, value = chunk[new], value[new]
+        told = list(by_chunk(chunk, np.stack([value, np.isin(value, kinds[count >= often])], 1)))
         return pa.table({
-            "chunk": pa.array(told, pa.int32()),
-            "hashes": pa.array([np.unique(value[chunk == c]).tobytes() for c in told], pa.binary()),
-            "often": pa.array([np.unique(value[many & (chunk == c)]).tobytes() for c in told], pa.binary())})
+            "chunk": pa.array([c for c, _ in told], pa.int32()),
+            "hashes": pa.array([own[:, 0].tobytes() for _, own in told], pa.binary()),
+            "often": pa.array([own[own[:, 1] == 1, 0].tobytes() for _, own in told], pa.binary())})
 
     def in_order(chunk: pa.Table) -> pa.Table:
         return chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
