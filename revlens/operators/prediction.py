@@ -214,7 +214,7 @@ def leak_free_features(model_rows: DataFrame) -> DataFrame:
     category = train.groupBy("category").agg(F.avg(LABEL).alias("_category_mean"))
     counts = sided.groupBy("category", "brand").agg(F.count(F.lit(1)).alias("rows"))
     joined = salted_join(sided, brand, ["category", "brand"], counts, how="left")
-    return (joined.join(category, "category", "left")
+    return (joined.join(F.broadcast(category), "category", "left")
             .withColumn("same_brand_purchase",
                         F.coalesce(F.col("_brand_mean"), F.col("_category_mean")))
             .drop("_brand_mean", "_category_mean"))

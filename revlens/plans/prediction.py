@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import prediction as pred
-from revlens.operators import preferences as prefs
 from revlens.operators.forecast import next_year_purchases
 from revlens.session import materialize, work_path
 from revlens.sources import results, tables
@@ -83,10 +82,10 @@ def ridge_in_sample(rows: DataFrame, reg_param: float = 0.5) -> DataFrame:
     return pred.ridge_predict(rows, pred.ridge_fit(rows, reg_param))
 
 
-def tree_validation(spark: SparkSession, rows: DataFrame, categories: list[str],
-                    make_regressor) -> DataFrame:
-    """Validation predictions of an MLlib model fitted per category, with R2."""
-    sided = pred.train_validation_split(rows)
+def tree_validation(spark: SparkSession, rows: DataFrame, make_regressor) -> DataFrame:
+    """Validation predictions of an MLlib model fitted for every category of the rows, with R2."""
+    sided = materialize(pred.train_validation_split(rows))
+    categories = sorted(r[0] for r in sided.select("category").distinct().collect())
     scored = pred.predict_per_group(spark, sided, make_regressor, categories)
     if scored is None:
         empty = "category string, asin string, num_purchase double, prediction double, r2 double"
@@ -96,12 +95,12 @@ def tree_validation(spark: SparkSession, rows: DataFrame, categories: list[str],
         "category", "asin", pred.LABEL, "prediction", "r2")
 
 
-def model_comparison(spark: SparkSession, rows: DataFrame, categories: list[str]) -> DataFrame:
+def model_comparison(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Validation R2 per category of the ridge, boosted-tree and forest regressors."""
     parts = {
         "ridge": ridge_validation(rows),
-        "boosted_trees": tree_validation(spark, rows, categories, pred.fit_boosted_trees),
-        "random_forest": tree_validation(spark, rows, categories, pred.fit_random_forest),
+        "boosted_trees": tree_validation(spark, rows, pred.fit_boosted_trees),
+        "random_forest": tree_validation(spark, rows, pred.fit_random_forest),
     }
     out = None
     for name, scored in parts.items():
@@ -137,10 +136,6 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(tables.load(spark, data_dir, "reviews"), tables.load(spark, data_dir, "products"))
 
 
-def _categories(spark: SparkSession, data_dir: str) -> list[str]:
-    return prefs.category_order(tables.load(spark, data_dir, "categories"))
-
-
 def product_feature_join_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ratings joined to dollar-priced, branded product rows."""
     return pred.product_feature_join(tables.load(spark, data_dir, "reviews"),
@@ -212,19 +207,17 @@ def ridge_validation_leak_free(rows: DataFrame, reg_param: float = 0.5) -> DataF
 
 def purchase_boosted_trees_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions of gradient-boosted trees per category."""
-    return tree_validation(spark, _rows(spark, data_dir), _categories(spark, data_dir),
-                           pred.fit_boosted_trees)
+    return tree_validation(spark, _rows(spark, data_dir), pred.fit_boosted_trees)
 
 
 def purchase_random_forest_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions of a random forest per category."""
-    return tree_validation(spark, _rows(spark, data_dir), _categories(spark, data_dir),
-                           pred.fit_random_forest)
+    return tree_validation(spark, _rows(spark, data_dir), pred.fit_random_forest)
 
 
 def purchase_model_comparison_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation R2 of the three regressors per category."""
-    return model_comparison(spark, _rows(spark, data_dir), _categories(spark, data_dir))
+    return model_comparison(spark, _rows(spark, data_dir))
 
 
 def brand_normalised_purchase_model_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,10 +104,10 @@ def review_upsert_latest_at(spark: SparkSession, data_dir: str, batches: int = 3
     if bounds["lo"] is None:
         return latest_versions(reviews)
     step = max(1, (bounds["hi"] - bounds["lo"]) // batches + 1)
-    t = F.unix_seconds("crawled_at")
     for b in range(batches):
-        lo, hi = bounds["lo"] + b * step, bounds["lo"] + (b + 1) * step
-        current_table.merge_latest(spark, path, reviews.where((t >= lo) & (t < hi)), b)
+        lo, hi = (F.timestamp_seconds(F.lit(bounds["lo"] + i * step)) for i in (b, b + 1))
+        part = reviews.where((F.col("crawled_at") >= lo) & (F.col("crawled_at") < hi))
+        current_table.merge_latest(spark, path, part, b)
     return current_table.ResultTable(path, ["reviewID"], "latest").read(spark)
 
 

@@ -36,10 +36,15 @@ BATCH = "batch_id"
 UPTO = "upto"
 
 
-def _ids(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """``<prefix>=<n>`` sub-folders holding a finished run: number -> newest run folder."""
+def _ids(spark: SparkSession, folder: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """``<prefix>=<n>`` sub-folders with n > ``after`` holding a finished run: number -> newest run folder.
+
+    Folders up to ``after`` aren't looked into.
+    """
     out = {}
     for name in runs.child_folders(spark, folder, prefix + "="):
+        if int(name.split("=", 1)[1]) <= after:
+            continue
         finished = runs.committed_children(spark, f"{folder}/{name}", runs.RUN_PREFIX)
         if finished:
             out[int(name.split("=", 1)[1])] = f"{folder}/{name}/{finished[-1]}"
@@ -86,7 +91,7 @@ class ResultTable:
         root = self.path.rstrip("/")
         bases = _ids(spark, f"{root}/base", UPTO)
         upto = max(bases) if bases else -1
-        batches = {b: f for b, f in _ids(spark, f"{root}/delta", BATCH).items() if b > upto}
+        batches = _ids(spark, f"{root}/delta", BATCH, upto)
         parts = []
         if bases:
             parts.append(spark.read.parquet(bases[upto]).withColumn(BATCH, F.lit(upto).cast("long")))

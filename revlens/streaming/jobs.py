@@ -31,6 +31,7 @@ from revlens import schemas
 from revlens.functions import columns as C
 from revlens.operators import filters, quality
 from revlens.operators import keyphrases as kp
+from revlens.operators.rating_drops import daily_ratings, rating_drops
 from revlens.sources import current_table
 
 
@@ -179,6 +180,26 @@ def start_review_dedupe(stream: DataFrame, sink_path: str, checkpoint: str,
     return writer.start()
 
 
+def start_rating_drops(stream: DataFrame, result_path: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the daily ratings of every product current, from which ``read_rating_drops`` reports drops.
+
+    The state holds one small row per product and day, without a watermark:
+    ratings count on their own day in whatever order they arrive.
+    """
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        current_table.replace_rows(batch.sparkSession, result_path, batch, ["category", "asin", "day"], batch_id)
+    return _start(daily_ratings(stream), "rating_drops", checkpoint, handler, available_now=available_now,
+                  result_path=result_path)
+
+
+def read_rating_drops(spark: SparkSession, result_path: str, days: int = 90, min_ratings: int = 5,
+                      drop: float = 1.0) -> DataFrame:
+    """Each product whose ratings have dropped so far, once, for the first day of it."""
+    daily = read_result(spark, "rating_drops", result_path, ["category", "asin", "day", "stars", "ratings"])
+    return rating_drops(daily, days, min_ratings, drop)
+
+
 def start_latest_reviews(stream: DataFrame, result_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Maintain the current-version review table by merging each micro-batch."""
@@ -207,6 +228,7 @@ RESULT_TABLES = {
     "customer_category_counts": (["reviewerID", "category"], "replace", []),
     "daily_activity": (["category", "day"], "replace", []),
     "crawl_volume": (["category", "window_start"], "replace", []),
+    "rating_drops": (["category", "asin", "day"], "replace", []),
     "latest_reviews": (["reviewID"], "latest", []),
     "keyword_weights": (["category", "text"], "add", ["value", "occurrences"]),
 }

@@ -108,3 +108,13 @@ def test_groups_with_few_training_rows_keep_their_validation_rows(spark):
     sided = spark.createDataFrame(rows, f"category string, side string, {pred.LABEL} double")
     scored = pred.predict_per_group(spark, sided, pred.fit_random_forest, ["one", "none"])
     assert {r.category: r.prediction for r in scored.collect()} == {"one": 4.0, "none": None}
+
+
+def test_tree_models_keep_every_category(spark):
+    # Model rows made up for the test, of categories that no other table lists.
+    rows = [(c, f"{c}{i}", float(i), 3.0 + i % 3, float(i % 5), float(i * 2)) for c in ("new", "rare") for i in range(40)]
+    table = spark.createDataFrame(rows, "category string, asin string, price_num double, weighted_avg double, "
+                                        "same_brand_purchase double, num_purchase double")
+    got = plans.tree_validation(spark, table, pred.fit_random_forest)
+    held_out = table.where(pred.split_side("asin") == pred.VALIDATION)
+    assert sorted(r.asin for r in got.collect()) == sorted(r.asin for r in held_out.collect())

@@ -142,3 +142,23 @@ def test_closed_hours_are_appended_once(spark, scratch):
     for name in (last, f".{last}.crc"):
         os.remove(os.path.join(commits, name))
     assert run_job() == expected
+
+
+def test_rating_drops_are_reported_once(spark, scratch):
+    # Ratings made up for the test: product A falls on day 120, B a little, C without enough earlier ratings.
+    start = dt.datetime(2021, 1, 1, 23, 59)
+    days = ([("A", d, 5.0) for d in range(5)] + [("A", 118, 3.0)] * 2 + [("A", 119, 3.0)] * 2 + [("A", 120, 5.0), ("A", 121, 1.0)]
+            + [("B", d, 5.0) for d in range(5)] + [("B", 120, 4.5)] * 6 + [("C", 0, 5.0)] * 4 + [("C", 120, 1.0)] * 9)
+    days = [*days[::2], *days[1::2]]  # out of order, over two files
+    table = spark.createDataFrame([(None, "office", a, "U", "n", o, True, *[None] * 6, 0, start + dt.timedelta(days=d))
+                                   for a, d, o in days] + [(None, "office", "A", "U", "n", 1.0, False, *[None] * 6, 0, start)],
+                                  "reviewID string, category string, asin string, reviewerID string, reviewerName string, "
+                                  "overall double, verified boolean, vote string, image array<string>, "
+                                  "style struct<size:string,color:string,format:string>, reviewText string, summary string, "
+                                  "reviewTime string, unixReviewTime bigint, crawled_at timestamp")
+    folder, result = os.path.join(scratch, "in"), os.path.join(scratch, "drops")
+    land(spark, table, folder, 15)
+    for _ in range(2):
+        jobs.start_rating_drops(jobs.review_stream(spark, folder, 1), result, f"{result}_ckpt").awaitTermination()
+        assert [tuple(r) for r in jobs.read_rating_drops(spark, result).collect()] == [
+            ("office", "A", dt.date(2021, 5, 1), 3.4, 5.0, 5, 5)]
