@@ -30,7 +30,7 @@ class WordHashes(WordTable):
     """Two 32-bit hashes of a word in one number: of the word and of its shape."""
 
     def find(self, word: str) -> int:
-        shape = word[:64]
+        shape = word
         for pattern, sign in _SHAPES:
             shape = pattern.sub(sign, shape)
         return xxhash.xxh32_intdigest(word) << 32 | xxhash.xxh32_intdigest(shape)
@@ -93,7 +93,8 @@ def fitted(sample: DataFrame) -> bytes:
     """Weights as 32-bit floats, fitted on a bounded sample of (text, label); all zero without rows."""
     def fit(rows: pa.Table) -> pa.Table:
         # Rows arrive in any order; sorted by a hash, they give the same weights every time.
-        rows = rows.take(np.argsort([xxhash.xxh64_intdigest(t) for t in rows["text"].to_pylist()], kind="stable"))
+        hashes = [xxhash.xxh64_intdigest(t) for t in rows["text"].to_pylist()]
+        rows = rows.take(np.lexsort([rows["label"].to_numpy(), np.array(hashes, np.uint64)]))
         weights = train(rows["text"].to_pylist(), rows["label"].to_pylist())
         return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
 

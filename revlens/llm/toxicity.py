@@ -33,6 +33,7 @@ LOOKALIKES = str.maketrans({
     "у": "y", "х": "x", "α": "a", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"})
 _WORDS = re.compile(r"\w+")
+_AFTER = re.compile(r"(\S*)\s*(\S*)")
 
 
 def folded(text: str) -> str:
@@ -91,10 +92,15 @@ class Matcher:
 
 def phrases(text: str, start: int, end: int) -> list[str]:
     """The word at ``start`` to ``end`` with the word before it, and with the one after it."""
-    before, after = text[max(0, start - 40):start].split()[-1:], text[end:end + 80]
-    own, _, rest = after.partition(" ")
+    stop = start
+    while stop and text[stop - 1].isspace():
+        stop -= 1
+    begin = stop
+    while begin and not text[begin - 1].isspace():
+        begin -= 1
+    own, after = _AFTER.match(text, end).groups()
     word = text[start:end] + own
-    return [" ".join([*before, word]), " ".join([word, *rest.split()[:1]])]
+    return [f"{text[begin:stop]} {word}".strip(), f"{word} {after}".strip()]
 
 
 def terms_of(word: str) -> list[str]:
