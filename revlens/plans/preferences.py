@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
-from revlens.operators import filters, ratings
+from revlens.operators import backtest, filters, ratings
 from revlens.operators import preferences as prefs
 from revlens.operators.also_bought import also_bought, purchases
+from revlens.operators.joins import salted_join
 from revlens.operators.recommendations import best_unseen
 from revlens.operators.similar_customers import similar_customer_recommendations
-from revlens.session import work_path
+from revlens.session import saved, work_path
 from revlens.sources import results, tables
 
 
@@ -42,15 +43,44 @@ def read_preferences(spark: SparkSession, path: str, categories: list[str]) -> D
 
 
 def customer_recommendations(reviews: DataFrame, categories: list[str], k: int = 10,
-                             more_than: int = 100) -> DataFrame:
-    """Per customer, the ``k`` best popular products of their preferred category, new to them."""
+                             more_than: int = 100, only: DataFrame | None = None) -> DataFrame:
+    """Per customer, the ``k`` best popular products of their preferred category, new to them.
+
+    ``only`` is a table of the customers to recommend to; by default all of them.
+    """
     customers = (prefs.customer_category_preference(reviews, categories)
                  .where(F.col("reviewerID").isNotNull())
                  .select("reviewerID", F.col("most_often").alias("category")))
+    if only is not None:
+        customers = customers.join(only, "reviewerID", "left_semi")
     popular = filters.popular_products(ratings.product_engagement_rating(reviews), more_than)
     return best_unseen(reviews, customers, popular, k)
 
 
+def recommendation_backtest(reviews: DataFrame, categories: list[str], k: int = 10, days: int = 365,
+                            more_than: int = 100) -> DataFrame:
+    """Per way to recommend, how often its ``k`` products foretold a purchase of the last ``days`` days.
+
+    Recommendations see earlier reviews only. They go to customers who had
+    bought before and have since bought a product new to them. Compared are the
+    best popular products of the preferred category, the also-bought lists of
+    all that a customer owned, and the products purchased most.
+    """
+    cut = backtest.cut_time(reviews, days)
+    past = reviews.where(F.col("unixReviewTime") < cut)
+    history = saved(backtest.customer_history(reviews, cut), "customer-history")
+    customers = saved(backtest.returning_customers(history), "returning-customers")
+    own = saved(salted_join(history, customers.select("reviewerID"), ["reviewerID"], customers), "returning-history")
+    key = ["reviewerID", "category", "asin"]
+    known, owned = own.where("known").select(key), own.where("owned").select(key)
+    offers = {
+        "preferred_category": customer_recommendations(past, categories, k, more_than, customers),
+        "also_bought": backtest.new_also_bought(owned, known, history.where("owned").select(key), k),
+        "most_purchased": backtest.new_most_purchased(past, customers, known, k),
+    }
+    return backtest.hit_rates(offers, customers, own.where("bought_since").select(key))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     reviews = tables.load(spark, data_dir, "reviews")
     order = prefs.category_order(tables.load(spark, data_dir, "categories"))
@@ -116,3 +146,8 @@ def also_bought_products_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_customer_recommendations_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer, learned from customers of similar taste."""
     return similar_customer_recommendations(tables.load(spark, data_dir, "reviews"))
+
+
+def recommendation_backtest_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well three ways to recommend would have foretold the last year's purchases."""
+    return recommendation_backtest(*_inputs(spark, data_dir))
