@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from revlens.llm.components import connected_components
 from revlens.llm.repeats import LENGTH, OFTEN, anchors, marks_of, merged, sorted_runs, without_repeats
@@ -39,6 +41,23 @@ def test_vantage_tree_links_every_close_pair():
     assert groups(found) == groups(close)
 
 
+def counted_bits(text, seed=42):
+    """The fingerprint, one bit of one shingle at a time."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed) for s in shingles]
+    return sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) > len(hashes) / 2)
+
+
+def test_fingerprints_match_counting_each_bit():
+    # Texts made up for the test: few words, repeats, other alphabets and odd white space.
+    pick = random.Random(8)
+    words = ["The", "cat", "\u00c9T\u00c9", "\u4e2d\u6587", "a\u00a0b", "\x1c", "x\u2028y", "SAT", "7"]
+    texts = ["", " \t\n", "one", "One two", "a a a a a"] + [
+        pick.choice([" ", "\x0b", "\r\n"]).join(pick.choices(words, k=pick.randrange(1, 60))) for _ in range(200)]
+    assert [simhash(t) for t in texts] == [counted_bits(t) for t in texts]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (1, 0), (1, 0)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
