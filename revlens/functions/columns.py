@@ -7,7 +7,6 @@ Spark's generated code; none of them calls Python per row.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,11 +118,6 @@ def category_label(name: Column | str, suffix: str = "_count") -> Column:
     return F.regexp_replace(_col(name), re.escape(suffix) + "$", "")
 
 
-def sum_of(cols: list[Column]) -> Column:
-    """Sum of several columns."""
-    return reduce(lambda a, b: a + b, cols)
-
-
 def row_text(df: DataFrame, columns: list[str] | None = None) -> Column:
     """A row's values as text that is equal for identical rows only.
 

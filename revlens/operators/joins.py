@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(counts: DataFrame, keys: list[str], rows_col: str = "rows",
-             hot_share: float = 0.01) -> DataFrame:
+             hot_share: float = 0.0001) -> DataFrame:
     """Keys whose ``rows_col`` is at least ``hot_share`` of the total.
 
     Since shares sum to at most 1, the result has at most ``1 / hot_share``
@@ -26,22 +26,21 @@ def hot_keys(counts: DataFrame, keys: list[str], rows_col: str = "rows",
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], counts: DataFrame,
-                how: str = "inner", hot_share: float = 0.01,
-                rows_per_salt: int = 1_000_000, max_salts: int = 4096) -> DataFrame:
+                how: str = "inner", hot_share: float = 0.0001,
+                rows_per_salt: int = 1_000_000) -> DataFrame:
     """Join ``big`` (skewed on ``keys``) with ``small`` (about one row per key).
 
     ``counts`` gives the number of ``big`` rows per key (column ``rows``); it
     is usually a by-product of the aggregate that built ``small``. Each hot
-    key is split into ``ceil(rows / rows_per_salt)`` salts, at least 2 and at
-    most ``max_salts``. The salt of a row is a hash of the whole row, so a
-    retried task sends every row to the same place.
+    key is split into ``ceil(rows / rows_per_salt)`` salts, at least 2. The
+    salt of a row is a hash of the whole row, so a retried task sends every row
+    to the same place.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     hot = hot_keys(counts, keys, hot_share=hot_share).select(
         *keys,
-        F.least(F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_salt)), F.lit(2)),
-                F.lit(max_salts)).cast("int").alias("_salts"))
+        F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_salt)), F.lit(2)).cast("int").alias("_salts"))
     hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (big.join(hot, keys, "left")

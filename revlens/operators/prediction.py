@@ -55,7 +55,7 @@ def brand_mean_purchases(feature_join: DataFrame) -> DataFrame:
 
 
 def with_brand_mean(rows: DataFrame, stats_rows: DataFrame | None = None,
-                    hot_share: float = 0.01) -> DataFrame:
+                    hot_share: float = 0.0001) -> DataFrame:
     """Add ``same_brand_purchase``: the mean label of the row's (category, brand).
 
     The means come from ``stats_rows`` (default: ``rows`` itself, so a row's

@@ -118,7 +118,7 @@ def rating_by_title(titled: DataFrame) -> DataFrame:
         F.max("weighted_avg").alias("final_weighted_avg"))
 
 
-def reviews_with_product_rating(reviews: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def reviews_with_product_rating(reviews: DataFrame, hot_share: float = 0.0001) -> DataFrame:
     """Each verified review with a product id, carrying its product's text-weighted rating.
 
     The per-product result is joined back with ``salted_join``, so the reviews

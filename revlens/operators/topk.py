@@ -56,8 +56,3 @@ def rank_all(df: DataFrame, group_cols: list[str], order: list[Column],
     return (placed.join(spans, cond, "inner")
             .withColumn(rank_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
             .drop("_slice", "_pos", "_s", "_first", "_offset", *[f"_g_{c}" for c in group_cols]))
-
-
-def first_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """The first ``n`` rows under ``order``: a global top-n (``TakeOrderedAndProject``)."""
-    return df.orderBy(*order).limit(n)
