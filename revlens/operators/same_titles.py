@@ -30,26 +30,49 @@ def folded(text: Column | str) -> Column:
 def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     """(category, a_set, b_set, similarity) of all sets that share ``least`` of their words or more.
 
-    ``sets`` has category, a number ``set`` and its different ``words``. Words are
-    ordered from rare to common. Two sets this similar share one of their first
-    few words, and the first word that they share is among these for both, so
-    each pair is compared once, under that word.
+    ``sets`` has category, a number ``set`` and its different, sorted ``words``.
+    A short set is only this similar to sets with one word more or less: any
+    other difference is too much for it. Such a pair is found as the larger set
+    without that word. Longer sets are compared by ``similar_long_sets``.
+    """
+    def is_long(size: Column) -> Column:
+        # Two words of difference are allowed from this size on.
+        return size * (1 - least) >= 2 * least - 1e-9
+
+    size = F.size("words")
+    less = (sets.where((size > 1) & ~is_long(size - 1) & (size - 1 >= least * size - 1e-9))
+            .select("category", F.col("set").alias("b_set"), F.explode(F.transform(
+                "words", lambda word: F.array_remove("words", word))).alias("words")))
+    short = less.join(sets.withColumnRenamed("set", "a_set"), ["category", "words"]).select(
+        "category", "a_set", "b_set", (size / (size + 1)).alias("similarity"))
+    return short.unionByName(similar_long_sets(sets.where(is_long(size)), least))
+
+
+def similar_long_sets(sets: DataFrame, least: float) -> DataFrame:
+    """What ``similar_sets`` returns, for sets of many words.
+
+    Words are ordered from rare to common, and an empty word that all sets have
+    comes last. Two sets this similar share two of their first few words, and the
+    first two that they share are among these for both, so each pair is compared
+    once, under those two.
     """
     words = sets.select("category", "set", F.explode("words").alias("word"))
     counts = words.groupBy("category", "word").agg(F.count(F.lit(1)).alias("rows"))
     counts = saved(counts, "title-words")
     ranked = salted_join(words, counts.withColumnRenamed("rows", "sets"), ["category", "word"], counts)
-    ordered = ranked.groupBy("category", "set").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("sets", "word"))), lambda x: x["word"]).alias("words"))
+    ordered = ranked.groupBy("category", "set").agg(F.concat(F.transform(
+        F.sort_array(F.collect_list(F.struct("sets", "word"))), lambda x: x["word"]), F.array(F.lit(""))).alias("words"))
     # What is lost by rounding must not shorten the prefix.
-    prefix = F.size("words") - F.ceil(least * F.size("words") - 1e-9).cast("int") + 1
-    keyed = saved(ordered.select("category", "set", "words", F.explode(F.slice("words", F.lit(1), prefix)).alias("word")),
-                  "title-prefixes")
-    a, b = F.size("a_words"), F.size("b_words")
+    size = F.size("words") - 1
+    prefix = F.slice("words", F.lit(1), size - F.ceil(least * size - 1e-9).cast("int") + 2)
+    twos = F.flatten(F.transform(prefix, lambda one, i: F.transform(
+        F.slice(prefix, i + 2, F.size(prefix)), lambda two: F.array(one, two))))
+    keyed = saved(ordered.select("category", "set", "words", F.explode(twos).alias("rarest")), "title-prefixes")
+    a, b = F.size("a_words") - 1, F.size("b_words") - 1
     near = (F.least(a, b) >= least * F.greatest(a, b) - 1e-9)
     shared = F.array_intersect("a_words", "b_words")
-    met = pairs_within(keyed, ["category", "word"], "set", near & (F.get(shared, F.lit(0)) == F.col("word")))
-    both = F.size(shared)
+    met = pairs_within(keyed, ["category", "rarest"], "set", near & (F.slice(shared, 1, 2) == F.col("rarest")))
+    both = F.size(shared) - 1
     return met.select("category", "a_set", "b_set", (both / (a + b - both)).alias("similarity")).where(
         F.col("similarity") >= least)
 

@@ -45,6 +45,25 @@ def test_similar_titles_match_brute_force(spark, monkeypatch, least):
     assert len(got) == len(want) and {(*r[:3], round(r[3], 9), r[4]) for r in got} == want
 
 
+def test_titles_of_common_words_are_not_all_compared(spark, monkeypatch):
+    # Made-up titles from few words: all share some, few share enough.
+    vocabulary = [f"w{i}" for i in range(16)]
+    titles = [" ".join(t) for t in combinations(vocabulary, 4)][::9] + ["w0 w1 w2 w3 new"]
+    module, compared = sys.modules[same_product_titles.__module__], []
+
+    def counted(rows, keys, item, condition=None):
+        met = pairs.pairs_within(rows, keys, item)
+        compared.append(met.count())
+        return met if condition is None else met.where(condition)
+
+    monkeypatch.setattr(module, "pairs_within", counted)
+    table = spark.createDataFrame([(f"p{i}", "office", t) for i, t in enumerate(titles)],
+                                  "asin string, category string, title string")
+    assert [tuple(r) for r in same_product_titles(table).collect()] == [
+        ("office", "w0 w1 w2 w3", "w0 w1 w2 w3 new", 0.8, 2)]
+    assert sum(compared) == 0
+
+
 def test_linked_reviewers_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK", 4)
     pick = random.Random(8)
